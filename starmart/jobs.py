@@ -361,3 +361,122 @@ def approx_distinct_keys(spark, folder):
     return p.groupBy("endpoint_id").agg(
         F.approx_count_distinct("rkey", 0.01).cast("double").alias("distinct_keys"))
 
+
+
+# --- sinks, publishing and refresh -------------------------------------------------------------
+
+def _root(spark: SparkSession, name: str) -> str:
+    from starmart.session import scratch_root
+    return scratch_root(spark, name)
+
+
+def typed_table_sink(spark, folder):
+    """Replace countries, currencies and languages with declared types; read countries back."""
+    from starmart.store import DECLARED_DDL, replace_typed_table
+    star = country_star(spark, folder)
+    root = _root(spark, "typed")
+    out = {}
+    for name in ("countries", "currencies", "languages"):
+        out[name] = replace_typed_table(spark, name, star.table(name), DECLARED_DDL[name],
+                                        f"{root}/{name}")
+    return out["countries"]
+
+
+def inferred_table_sink(spark, folder):
+    """Replace the two bridge tables with their own types; read both back."""
+    from starmart.store import replace_table
+    star = country_star(spark, folder)
+    root = _root(spark, "bridges")
+    parts = []
+    for name, code in (("countries_currencies", "currency_code"),
+                       ("countries_languages", "language_code")):
+        back = replace_table(spark, name, star.table(name), f"{root}/{name}")
+        parts.append(back.select(F.lit(name).alias("table_name"), "country_code",
+                                 F.col(code).alias("code")))
+    return parts[0].unionByName(parts[1])
+
+
+def register_star(spark: SparkSession, star: CountryStar, root: str) -> None:
+    """Store the five tables as catalog tables and register the summary view over them."""
+    from starmart.store import DECLARED_DDL, replace_table, replace_typed_table
+    for name in STAR_TABLES:
+        if name in DECLARED_DDL:
+            replace_typed_table(spark, name, star.table(name), DECLARED_DDL[name], f"{root}/{name}")
+        else:
+            replace_table(spark, name, star.table(name), f"{root}/{name}")
+    stored = CountryStar.from_tables({n: spark.table(n) for n in STAR_TABLES})
+    summary.countries_summary(stored).createOrReplaceTempView("countries_summary")
+
+
+def reset_tables(spark, folder):
+    """Publish the star and its view, then drop them dependents first and report."""
+    from starmart import store
+    register_star(spark, country_star(spark, folder), _root(spark, "catalog"))
+    return store.reset_tables(spark)
+
+
+def summary_view(spark, folder):
+    m = mart(spark, folder)
+    m.createOrReplaceTempView("countries_summary")
+    return spark.table("countries_summary")
+
+
+def summary_scan(spark, folder):
+    """Publish the mart, then read the published rows once and keep them for browsing."""
+    from pyspark import StorageLevel
+    from starmart.store import publish_version, read_current
+    root = _root(spark, "summary")
+    publish_version(spark, {"countries_summary": mart(spark, folder)}, root)
+    rows = read_current(spark, root, ["countries_summary"])["countries_summary"]
+    rows = rows.persist(StorageLevel.MEMORY_AND_DISK)
+    rows.count()
+    return rows
+
+
+def clustered_layout(spark, folder):
+    """Write the mart one folder per region, sorted by population inside; read it back."""
+    from starmart.store import read_clustered, write_clustered
+    path = f"{_root(spark, 'layout')}/countries_summary"
+    write_clustered(mart(spark, folder), path)
+    return read_clustered(spark, path).select(*summary.SUMMARY_COLUMNS)
+
+
+def versioned_publish(spark, folder):
+    """Write the five tables and the summary as one version, switch, read back through it."""
+    from starmart.store import publish_version, read_current
+    star = country_star(spark, folder)
+    tables = star.tables()
+    tables["countries_summary"] = summary.countries_summary(star)
+    root = _root(spark, "versions")
+    publish_version(spark, tables, root, clustered={"countries_summary"})
+    current = read_current(spark, root, tables.keys(), clustered={"countries_summary"})
+    return table_counts(current)
+
+
+def full_refresh(spark, folder):
+    from starmart.plans.refresh import full_refresh as refresh
+    docs = spread(read_table(spark, folder, "country_docs"))
+    return refresh(spark, docs, _root(spark, "refresh"))
+
+
+def endpoint_refresh(spark, folder):
+    """Refresh from each enabled endpoint's latest usable stored response."""
+    from starmart.plans.refresh import full_refresh as refresh
+    root = _root(spark, "endpoint-refresh")
+    responses = read_table(spark, folder, "api_responses")
+    endpoints = read_table(spark, folder, "endpoints")
+    resp.response_check(responses).write.mode("overwrite").parquet(f"{root}/response_check")
+    snapshot = resp.current_snapshot(responses, endpoints).select("seq", "raw")
+    return refresh(spark, spread(snapshot), root)
+
+
+def refresh_restart(spark, folder):
+    """Stop a refresh after its first table write, run it again, return the second report."""
+    from starmart.plans.refresh import RefreshStopped, full_refresh as refresh
+    docs = spread(read_table(spark, folder, "country_docs"))
+    root = _root(spark, "restart")
+    try:
+        refresh(spark, docs, root, stop_after="write:countries")
+    except RefreshStopped:
+        pass
+    return refresh(spark, docs, root)

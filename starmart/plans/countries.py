@@ -280,6 +280,14 @@ class CountryStar:
     def table(self, name: str) -> DataFrame:
         return getattr(self, name)
 
+    @classmethod
+    def from_tables(cls, tables: dict[str, DataFrame]) -> "CountryStar":
+        """A star over already stored tables (no documents behind it)."""
+        star = cls(docs=None, materialize=False)
+        for name, df in tables.items():
+            star.__dict__[name] = df
+        return star
+
     def tables(self) -> dict[str, DataFrame]:
         return {name: self.table(name) for name in STAR_TABLES}
 

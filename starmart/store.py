@@ -156,3 +156,71 @@ def write_star(spark: SparkSession, star, root: str | None = None) -> dict[str,
     tables = {n: star.table(n) for n in STAR_TABLES}
     tables["diagnostics"] = star.diagnostics
     return publish_version(spark, tables, root, name="star")
+
+
+# Declared column types of the stored star tables (lengths enforced by Spark on insert).
+DECLARED_DDL = {
+    "countries": "country_code INT, country_name VARCHAR(100), official_country_name STRING, "
+                 "capital VARCHAR(100), region VARCHAR(50), flag_url STRING, "
+                 "area DECIMAL(12,2), population BIGINT, gini DECIMAL(4,2)",
+    "currencies": "currency_code VARCHAR(3), currency_name VARCHAR(50), "
+                  "currency_symbol VARCHAR(15)",
+    "languages": "language_code VARCHAR(3), language_name VARCHAR(50)",
+}
+
+
+def _quote(name: str) -> str:
+    return "`" + name.replace("`", "``") + "`"
+
+
+def replace_typed_table(spark: SparkSession, name: str, df: DataFrame, ddl: str,
+                        location: str) -> DataFrame:
+    """Replace catalog table ``name`` with declared column types and insert ``df``.
+
+    Spark checks VARCHAR lengths on insert and fails on a longer value (trailing blanks aside),
+    as a database would; the declared types come back on read.
+    """
+    spark.sql(f"DROP TABLE IF EXISTS {_quote(name)}")
+    spark.sql(f"CREATE TABLE {_quote(name)} ({ddl}) USING parquet LOCATION '{location}'")
+    df.write.insertInto(name, overwrite=True)
+    return spark.table(name)
+
+
+def replace_table(spark: SparkSession, name: str, df: DataFrame, location: str) -> DataFrame:
+    """Replace catalog table ``name`` using the frame's own column types."""
+    spark.sql(f"DROP TABLE IF EXISTS {_quote(name)}")
+    df.write.mode("overwrite").option("path", location).saveAsTable(name)
+    return spark.table(name)
+
+
+# Objects of a published star, dependents first: the order in which they can be dropped.
+DROP_ORDER = [("countries_summary", "view"), ("countries_languages", "table"),
+              ("countries_currencies", "table"), ("countries", "table"),
+              ("currencies", "table"), ("languages", "table")]
+
+
+def reset_tables(spark: SparkSession) -> DataFrame:
+    """Drop the summary view and the five tables, dependents first; report what existed."""
+    rows = []
+    for position, (name, kind) in enumerate(DROP_ORDER):
+        existed = spark.catalog.tableExists(name)
+        if kind == "view":
+            spark.sql(f"DROP VIEW IF EXISTS {_quote(name)}")
+        else:
+            spark.sql(f"DROP TABLE IF EXISTS {_quote(name)}")
+        rows.append((position, name, kind, bool(existed)))
+    return spark.createDataFrame(rows, "position INT, object_name STRING, kind STRING, "
+                                       "dropped BOOLEAN")
+
+
+def write_jdbc(df: DataFrame, url: str, table: str, column_types: str | None = None,
+               properties: dict | None = None) -> None:
+    """Replace a database table over JDBC, declaring column types when given."""
+    writer = df.write.mode("overwrite")
+    if column_types:
+        writer = writer.option("createTableColumnTypes", column_types)
+    writer.jdbc(url, table, properties=properties or {})
+
+
+def read_jdbc(spark: SparkSession, url: str, table: str, properties: dict | None = None) -> DataFrame:
+    return spark.read.jdbc(url, table, properties=properties or {})
