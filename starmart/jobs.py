@@ -480,3 +480,32 @@ def refresh_restart(spark, folder):
     except RefreshStopped:
         pass
     return refresh(spark, docs, root)
+
+
+# --- streaming -------------------------------------------------------------------------------
+
+def _incremental(spark: SparkSession, folder: str):
+    """Stream the folder's documents through the incremental normalization."""
+    from starmart.streaming.incremental import IncrementalStar, document_stream
+    inc = IncrementalStar(spark, _root(spark, "stream"))
+    inc.run(document_stream(spark, f"{folder.rstrip('/')}/country_docs.parquet"))
+    return inc
+
+
+def streaming_dedup_first(spark, folder):
+    from starmart.plans.countries import dedup_winners
+    inc = _incremental(spark, folder)
+    return dedup_winners(CountryStar(inc.winner_documents()).classified)
+
+
+def streaming_quarantine(spark, folder):
+    return _incremental(spark, folder).diagnostics()
+
+
+def streaming_normalize_star(spark, folder):
+    return table_counts({n: df for n, df in _incremental(spark, folder).published().items()
+                         if n in STAR_TABLES})
+
+
+def streaming_countries_summary(spark, folder):
+    return _incremental(spark, folder).published()["countries_summary"]

@@ -81,17 +81,18 @@ def _c(name: str):
     return F.col(name)
 
 
-def classify(docs: DataFrame) -> DataFrame:
-    """Parse and judge every input row.
-
-    Adds the parsed fields (see :func:`starmart.sources.documents.with_fields`), ``rkey`` (raw
-    dedup key, NULL for rows that take no part), ``is_winner``, ``valid_key``, ``reject`` (reason
-    or NULL) and ``warnings`` (array).
-    """
+def keyed_documents(docs: DataFrame) -> DataFrame:
+    """Parse every row and add ``rkey``, the raw dedup key (NULL for rows that take no part)."""
     p = with_fields(docs)
     participant = _c("is_object") & ~_c("k_ccn3").isin(ARRAY, OBJECT)
-    p = p.withColumn("rkey", F.when(participant, raw_key(_c("f_ccn3"))))
-    p = mark_first(p, "rkey", "seq", "is_winner")
+    return p.withColumn("rkey", F.when(participant, raw_key(_c("f_ccn3"))))
+
+
+def judge(p: DataFrame) -> DataFrame:
+    """Add ``valid_key``, ``reject`` (first matching reason or NULL) and ``warnings``.
+
+    Expects the columns of :func:`keyed_documents` plus ``is_winner``.
+    """
     p = p.withColumn("valid_key", is_digit_key(_c("f_ccn3")))
 
     def present(f: str):
@@ -119,6 +120,15 @@ def classify(docs: DataFrame) -> DataFrame:
                     all_reasons(warnings).alias("warnings"))
 
 
+def classify(docs: DataFrame) -> DataFrame:
+    """Parse and judge every input row.
+
+    Adds the parsed fields (see :func:`starmart.sources.documents.with_fields`), ``rkey``,
+    ``is_winner`` (first document of its key), ``valid_key``, ``reject`` and ``warnings``.
+    """
+    return judge(mark_first(keyed_documents(docs), "rkey", "seq", "is_winner"))
+
+
 def dedup_winners(classified: DataFrame) -> DataFrame:
     """The first document per raw key: seq and the ccn3 as compact JSON text."""
     return classified.where(_c("is_winner")).select("seq", key_text(_c("f_ccn3")).alias("ccn3"))
