@@ -29,24 +29,25 @@ def first_reason(rules: Sequence[Rule]) -> Column:
 def all_reasons(rules: Sequence[Rule]) -> Column:
     """Array of the reasons of every rule whose predicate is true (possibly empty)."""
     parts = [F.when(F.coalesce(pred, F.lit(False)), F.lit(reason)) for reason, pred in rules]
-    return F.filter(F.array(*parts), lambda r: r.isNotNull())
+    return F.array_compact(F.array(*parts))
 
 
 def diagnostics(df: DataFrame, reject: str, warnings: str, seq: str = "seq",
                 raw: str = "raw") -> DataFrame:
-    """One row per rejection and per warning of a classified table.
+    """One row per rejection and per warning of a classified table, in a single pass.
 
     ``reject`` holds the reject reason (NULL when kept); ``warnings`` an array of warning reasons
     that applies only to kept rows.
     """
-    rejected = df.where(F.col(reject).isNotNull()).select(
-        F.col(seq).alias("seq"), F.lit("reject").alias("severity"),
-        F.col(reject).alias("reason"), F.col(raw).alias("raw"))
-    warned = (df.where(F.col(reject).isNull() & (F.size(warnings) > 0))
-              .select(F.col(seq).alias("seq"), F.explode(warnings).alias("reason"),
-                      F.col(raw).alias("raw"))
-              .select("seq", F.lit("warn").alias("severity"), "reason", "raw"))
-    return rejected.unionByName(warned)
+    items = F.when(F.col(reject).isNotNull(),
+                   F.array(F.struct(F.lit("reject").alias("severity"),
+                                    F.col(reject).alias("reason")))) \
+        .otherwise(F.transform(F.col(warnings), lambda w: F.struct(
+            F.lit("warn").alias("severity"), w.alias("reason"))))
+    return (df.select(F.col(seq).alias("seq"), F.col(raw).alias("raw"),
+                      F.explode(items).alias("_d"))
+            .select("seq", F.col("_d.severity").alias("severity"),
+                    F.col("_d.reason").alias("reason"), "raw"))
 
 
 def reason_counts(diag: DataFrame) -> DataFrame:
