@@ -14,13 +14,14 @@ INT_MAX = 2147483647
 DIGITS = r"\A[0-9]+\z"
 
 
-def raw_key(x: Column) -> Column:
+def raw_key(x: Column, kind: Column | None = None) -> Column:
     """Dedup key of a scalar JSON value: strings compare exactly, numbers by value.
 
     Missing and null share one key.  A string never equals a number, because each kind gets its
     own prefix.  Numbers are normalised through DECIMAL so ``20``, ``20.0`` and ``2e1`` meet.
+    ``kind`` may pass an already computed :func:`json_kind` of ``x``.
     """
-    k = json_kind(x)
+    k = json_kind(x) if kind is None else kind
     as_dec = F.try_variant_get(x, "$", "decimal(38,10)").cast("string")
     trimmed = F.regexp_replace(F.regexp_replace(as_dec, r"(\.[0-9]*?)0+$", "$1"), r"\.$", "")
     number = F.coalesce(trimmed, F.to_json(x))

@@ -85,7 +85,7 @@ def keyed_documents(docs: DataFrame) -> DataFrame:
     """Parse every row and add ``rkey``, the raw dedup key (NULL for rows that take no part)."""
     p = with_fields(docs)
     participant = _c("is_object") & ~_c("k_ccn3").isin(ARRAY, OBJECT)
-    return p.withColumn("rkey", F.when(participant, raw_key(_c("f_ccn3"))))
+    return p.withColumn("rkey", F.when(participant, raw_key(_c("f_ccn3"), _c("k_ccn3"))))
 
 
 def judge(p: DataFrame) -> DataFrame:
@@ -120,13 +120,18 @@ def judge(p: DataFrame) -> DataFrame:
                     all_reasons(warnings).alias("warnings"))
 
 
-def classify(docs: DataFrame) -> DataFrame:
+def classify(docs: DataFrame, materialize: bool = False) -> DataFrame:
     """Parse and judge every input row.
 
     Adds the parsed fields (see :func:`starmart.sources.documents.with_fields`), ``rkey``,
     ``is_winner`` (first document of its key), ``valid_key``, ``reject`` and ``warnings``.
+    With ``materialize`` the parsed rows are checkpointed once, so the winner aggregate, the
+    judging pass and the diagnostics all read that copy instead of parsing the JSON again.
     """
-    return judge(mark_first(keyed_documents(docs), "rkey", "seq", "is_winner"))
+    keyed = keyed_documents(docs)
+    if materialize:
+        keyed = cut_lineage(keyed)
+    return judge(mark_first(keyed, "rkey", "seq", "is_winner"))
 
 
 def dedup_winners(classified: DataFrame) -> DataFrame:
@@ -235,7 +240,7 @@ class CountryStar:
 
     @cached_property
     def classified(self) -> DataFrame:
-        return classify(self.docs)
+        return classify(self.docs, materialize=self.materialize)
 
     @cached_property
     def accepted(self) -> DataFrame:
