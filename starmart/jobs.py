@@ -96,13 +96,13 @@ def nested_field(spark, folder):
 
 def dedup_first(spark, folder):
     from starmart.plans.countries import dedup_winners
-    return dedup_winners(country_star(spark, folder).classified)
+    return dedup_winners(country_star(spark, folder).judged)
 
 
 def valid_key_filter(spark, folder):
-    c = country_star(spark, folder).classified
-    return c.where(F.col("is_winner") & F.col("valid_key")).select(
-        "seq", digit_text(F.col("f_ccn3")).alias("ccn3"))
+    j = country_star(spark, folder).judged
+    return j.where(F.col("is_winner") & F.col("valid_key")).select(
+        "seq", F.col("ccn3_digits").alias("ccn3"))
 
 
 def quarantine_records(spark, folder):
@@ -495,7 +495,7 @@ def _incremental(spark: SparkSession, folder: str):
 def streaming_dedup_first(spark, folder):
     from starmart.plans.countries import dedup_winners
     inc = _incremental(spark, folder)
-    return dedup_winners(CountryStar(inc.winner_documents()).classified)
+    return dedup_winners(CountryStar(inc.winner_documents()).judged)
 
 
 def streaming_quarantine(spark, folder):
@@ -509,3 +509,15 @@ def streaming_normalize_star(spark, folder):
 
 def streaming_countries_summary(spark, folder):
     return _incremental(spark, folder).published()["countries_summary"]
+
+
+# --- explaining a refused refresh --------------------------------------------------------------
+
+def key_collisions(spark, folder):
+    from starmart.plans.insights import key_collisions as collisions
+    return collisions(country_star(spark, folder))
+
+
+def dimension_name_conflicts(spark, folder):
+    from starmart.plans.insights import dimension_name_conflicts as conflicts
+    return conflicts(country_star(spark, folder))

@@ -2,10 +2,12 @@
 
 Stages, all lazy DataFrames over one input:
 
-1. :func:`classify` parses every row once, computes the raw dedup key, marks the first document
-   per key (smallest ``seq``) and assigns each row at most one reject reason plus warnings.
-2. :func:`accepted_documents` keeps the accepted rows with the extracted fields only.  A refresh
-   materialises this narrow table once, so the five tables do not parse the JSON five times.
+1. :func:`classify` parses every row, computes the raw dedup key, marks the first document per
+   key (smallest ``seq``; a first pass reads only the key) and assigns each row at most one
+   reject reason plus warnings.
+2. :func:`judged_documents` keeps, per row, the verdict and, for accepted rows, the extracted
+   fields.  A run materialises this table once; diagnostics and all five tables read it, so the
+   documents are not parsed again per table.
 3. The fact, the two dimensions and the two bridges derive from the accepted rows.
 
 Rules, in the order a document is judged:
@@ -120,57 +122,74 @@ def judge(p: DataFrame) -> DataFrame:
                     all_reasons(warnings).alias("warnings"))
 
 
-def classify(docs: DataFrame, materialize: bool = False) -> DataFrame:
-    """Parse and judge every input row.
+def classify(docs: DataFrame) -> DataFrame:
+    """Parse and judge every input row (lazy).
 
     Adds the parsed fields (see :func:`starmart.sources.documents.with_fields`), ``rkey``,
     ``is_winner`` (first document of its key), ``valid_key``, ``reject`` and ``warnings``.
-    With ``materialize`` the parsed rows are checkpointed once, so the winner aggregate, the
-    judging pass and the diagnostics all read that copy instead of parsing the JSON again.
+    The winner aggregate reads only the key, so Catalyst prunes that pass to the ccn3 field.
     """
-    keyed = keyed_documents(docs)
-    if materialize:
-        keyed = cut_lineage(keyed)
-    return judge(mark_first(keyed, "rkey", "seq", "is_winner"))
+    return judge(mark_first(keyed_documents(docs), "rkey", "seq", "is_winner"))
 
 
-def dedup_winners(classified: DataFrame) -> DataFrame:
-    """The first document per raw key: seq and the ccn3 as compact JSON text."""
-    return classified.where(_c("is_winner")).select("seq", key_text(_c("f_ccn3")).alias("ccn3"))
+ACCEPTED_COLUMNS = ["seq", "country_code", "ccn3_digits", *TEXT_COLUMNS, "currencies", "languages"]
 
 
-def accepted_documents(classified: DataFrame) -> DataFrame:
-    """Accepted documents with the fields the star tables need, as text and ordered maps.
+def judged_documents(classified: DataFrame) -> DataFrame:
+    """One narrow row per input row: the verdict, plus the extracted fields of accepted rows.
 
-    Columns: seq, country_code (DECIMAL(38,0), NULL beyond 38 digits), ccn3_digits, the eight
-    text attributes of flatten (before conformance), ``currencies`` (ordered map of VARIANT, NULL
-    unless an object) and ``languages`` (likewise, NULL also when currencies is unusable).
+    Columns: seq, raw, is_winner, valid_key, ccn3 (compact JSON text), ccn3_digits, reject,
+    warnings, and for accepted rows (NULL otherwise) country_code (DECIMAL(38,0), NULL beyond 38
+    digits), the eight text attributes of flatten (before conformance), ``currencies`` (ordered
+    map of VARIANT, NULL unless an object) and ``languages`` (likewise, NULL also when currencies
+    is unusable).  Diagnostics and the star tables both derive from this one table, so a refresh
+    parses each document once after the winner pass.
     """
-    acc = classified.where(_c("reject").isNull())
-    maps = ordered_maps(_c("raw"))
+    ok = _c("reject").isNull()
     digits = digit_text(_c("f_ccn3"))
     name = _c("f_name")
+    step = classified.select(
+        "*", F.when(ok & _c("k_gini").isin(OBJECT) | ok & _c("k_currencies").isin(OBJECT)
+                    | ok & _c("k_languages").isin(OBJECT), ordered_maps(_c("raw"))).alias("_maps"))
     currencies_ok = _c("k_currencies").isin(MISSING, OBJECT)
-    gini_first = F.get(F.map_values(maps.getField("gini")), 0)
-    return acc.select(
-        "seq",
-        digits_value(digits).alias("country_code"),
+    gini_first = F.get(F.map_values(_c("_maps").getField("gini")), 0)
+
+    def acc(col):
+        return F.when(ok, col)
+
+    return step.select(
+        "seq", "raw", "is_winner", "valid_key",
+        key_text(_c("f_ccn3")).alias("ccn3"),
         digits.alias("ccn3_digits"),
-        scalar_text(F.variant_get(name, "$.common", "variant")).alias("country_name"),
-        scalar_text(F.variant_get(name, "$.official", "variant")).alias("official_country_name"),
-        F.when(_c("k_capital") == ARRAY, scalar_text(first_element(_c("f_capital"))))
+        "reject", "warnings",
+        acc(digits_value(digits)).alias("country_code"),
+        acc(scalar_text(F.variant_get(name, "$.common", "variant"))).alias("country_name"),
+        acc(scalar_text(F.variant_get(name, "$.official", "variant")))
+        .alias("official_country_name"),
+        acc(F.when(_c("k_capital") == ARRAY, scalar_text(first_element(_c("f_capital")))))
         .alias("capital"),
-        scalar_text(_c("f_region")).alias("region"),
-        scalar_text(F.variant_get(_c("f_flags"), "$.png", "variant")).alias("flag_url"),
-        scalar_text(_c("f_area")).alias("area"),
-        scalar_text(_c("f_population")).alias("population"),
-        F.when(_c("k_gini") == OBJECT, scalar_text(gini_first)).alias("gini"),
-        F.when(_c("k_currencies") == OBJECT, maps.getField("currencies")).alias("currencies"),
-        F.when(currencies_ok & (_c("k_languages") == OBJECT), maps.getField("languages"))
-        .alias("languages"),
+        acc(scalar_text(_c("f_region"))).alias("region"),
+        acc(scalar_text(F.variant_get(_c("f_flags"), "$.png", "variant"))).alias("flag_url"),
+        acc(scalar_text(_c("f_area"))).alias("area"),
+        acc(scalar_text(_c("f_population"))).alias("population"),
+        acc(F.when(_c("k_gini") == OBJECT, scalar_text(gini_first))).alias("gini"),
+        acc(F.when(_c("k_currencies") == OBJECT, _c("_maps").getField("currencies")))
+        .alias("currencies"),
+        acc(F.when(currencies_ok & (_c("k_languages") == OBJECT),
+                   _c("_maps").getField("languages"))).alias("languages"),
     )
 
 
+def dedup_winners(judged: DataFrame) -> DataFrame:
+    """The first document per raw key: seq and the ccn3 as compact JSON text."""
+    return judged.where(_c("is_winner")).select("seq", "ccn3")
+
+
+def accepted_documents(judged: DataFrame) -> DataFrame:
+    """The accepted rows of :func:`judged_documents` with the fields the star tables need."""
+    return judged.where(_c("reject").isNull()).select(*ACCEPTED_COLUMNS)
+
+
 def flatten(accepted: DataFrame) -> DataFrame:
     """The nine country columns as text, one row per accepted document (code as DECIMAL)."""
     return accepted.select("seq", "country_code", *TEXT_COLUMNS)
@@ -231,8 +250,8 @@ def bridge(entries: DataFrame, code: str) -> DataFrame:
 class CountryStar:
     """All tables of one normalization run over a document table ``(seq, raw, ...)``.
 
-    With ``materialize`` the accepted documents are checkpointed once and every table derives
-    from that narrow copy; without it everything stays one lazy plan.
+    With ``materialize`` the judged documents are checkpointed once and the diagnostics and every
+    table derive from that copy; without it everything stays one lazy plan.
     """
 
     docs: DataFrame
@@ -240,16 +259,20 @@ class CountryStar:
 
     @cached_property
     def classified(self) -> DataFrame:
-        return classify(self.docs, materialize=self.materialize)
+        return classify(self.docs)
+
+    @cached_property
+    def judged(self) -> DataFrame:
+        j = judged_documents(self.classified)
+        return cut_lineage(j) if self.materialize else j
 
     @cached_property
     def accepted(self) -> DataFrame:
-        acc = accepted_documents(self.classified)
-        return cut_lineage(acc) if self.materialize else acc
+        return accepted_documents(self.judged)
 
     @cached_property
     def diagnostics(self) -> DataFrame:
-        return diagnostics(self.classified, "reject", "warnings")
+        return diagnostics(self.judged, "reject", "warnings")
 
     @cached_property
     def conformed(self) -> DataFrame:

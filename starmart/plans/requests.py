@@ -5,10 +5,12 @@ none) and a page.  Joining every request to every mart row would cost requests x
 the mart is numbered once per sort order, both over all rows and within each region, and each
 request joins exactly the numbered rows of its (scope, order, page): at most 15.
 
-All 18 orders share one numbering pass: the mart is repeated once per order (a generator over a
-fixed list, not a join), each copy carries its sort value in a typed slot (text or number,
-ascending or descending, the other slots NULL), and one global sort over
-(order, slot values, tie-breakers) numbers every copy at once.
+All 18 orders and both scopes share one numbering pass: the mart is repeated once per order (a
+generator over a fixed list, not a join) and once more per scope (all rows, or the row's own
+region), each copy carries its sort value in a typed slot (text or number, ascending or
+descending, the other slots NULL), and one global sort over (scope, order, slot values,
+tie-breakers) numbers every copy at once.  A scope's positions start at its first global
+position, taken from a small per-(scope, order) aggregate.
 """
 
 from __future__ import annotations
@@ -64,18 +66,15 @@ def numbered_orders(mart: DataFrame) -> DataFrame:
              F.col("_na").asc_nulls_last(), F.col("_nd").desc_nulls_last()]
     ties = [F.col(t).asc_nulls_last() for t in TIE_BREAKERS]
 
-    def scoped(scope: Column, partition: list[Column]) -> DataFrame:
-        s = copies.withColumn("scope", scope)
-        numbered = positions(s, [F.col("order_id").asc(), *partition, *slots, *ties], "_g")
-        starts = numbered.groupBy("scope", "order_id").agg(F.min("_g").alias("_s"))
-        n = numbered.join(starts, ["scope", "order_id"]).withColumn("_p", F.col("_g") - F.col("_s"))
-        return n.select("scope", "order_id",
-                        F.floor(F.col("_p") / PAGE_SIZE).cast("int").alias("page"),
-                        (F.col("_p") % PAGE_SIZE).cast("int").alias("position"), *SUMMARY_COLUMNS)
-
-    everything = scoped(F.lit("A"), [])
-    by_region = scoped(F.col("_rk"), [F.col("_rk").asc()])
-    return everything.unionByName(by_region)
+    both = (copies.withColumn("scope", F.lit("A"))
+            .unionByName(copies.withColumn("scope", F.col("_rk"))))
+    numbered = positions(both, [F.col("scope").asc(), F.col("order_id").asc(), *slots, *ties],
+                         "_g")
+    starts = numbered.groupBy("scope", "order_id").agg(F.min("_g").alias("_s"))
+    n = numbered.join(starts, ["scope", "order_id"]).withColumn("_p", F.col("_g") - F.col("_s"))
+    return n.select("scope", "order_id",
+                    F.floor(F.col("_p") / PAGE_SIZE).cast("int").alias("page"),
+                    (F.col("_p") % PAGE_SIZE).cast("int").alias("position"), *SUMMARY_COLUMNS)
 
 
 def normalized_requests(requests: DataFrame) -> DataFrame:

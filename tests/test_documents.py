@@ -85,3 +85,26 @@ def test_entry_positions_are_document_order(spark, case):
     got = sorted((r.seq, r.pos, r.currency_code) for r in jobs.unnest_currencies(spark, folder).collect())
     want = sorted((seq, pos, k) for seq, _, pos, k, _ in m["currency_entries"])
     assert got == want
+
+
+def test_key_collisions_match_model(spark, case):
+    folder, m = case
+    got = {r.country_code: r.documents for r in jobs.key_collisions(spark, folder).collect()}
+    counts = {}
+    for c in m["countries"]:
+        counts[c["country_code"]] = counts.get(c["country_code"], 0) + 1
+    assert got == {k: n for k, n in counts.items() if n > 1}
+
+
+def test_name_conflicts_match_model(spark, case):
+    folder, m = case
+    got = {(r.kind, r.code): r.names for r in jobs.dimension_name_conflicts(spark, folder).collect()}
+    names = {}
+    for _, _, _, k, v in m["currency_entries"]:
+        if model.kind(v) == "object":
+            n = model.scalar_text(model.get(v, "name"))
+            names.setdefault(("currency", k), set()).update([n] if n is not None else [])
+    for _, _, _, k, v in m["language_entries"]:
+        if model.kind(v) == "string":
+            names.setdefault(("language", k), set()).add(v)
+    assert got == {k: len(v) for k, v in names.items() if len(v) > 1}

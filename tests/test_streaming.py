@@ -43,7 +43,7 @@ def test_out_of_order_batches_and_restart(spark, odd, workdir):
 
     want_winners = sorted(tuple(r) for r in jobs.dedup_first(spark, odd).collect())
     got_winners = sorted(tuple(r) for r in
-                         dedup_winners(CountryStar(inc.winner_documents()).classified).collect())
+                         dedup_winners(CountryStar(inc.winner_documents()).judged).collect())
     assert got_winners == want_winners
 
     want_diag = sorted(tuple(r) for r in jobs.quarantine_records(spark, odd).collect())
