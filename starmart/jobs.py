@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starmart.functions.keys import (
-    digit_text, digits_value, is_digit_key, key_text, raw_key, to_int_code)
+    digit_text, digits_value, is_digit_key, raw_key, to_int_code)
 from starmart.functions.json_values import (
     ARRAY, OBJECT, compact_json, first_element, scalar_text)
 from starmart.operators.quarantine import reason_counts
@@ -54,7 +54,7 @@ def source_field_projection(spark, folder):
 
 def is_digit_key_job(spark, folder):
     o = _objects(spark, folder)
-    return o.select("seq", key_text(F.col("f_ccn3")).alias("ccn3"),
+    return o.select("seq", compact_json(F.col("f_ccn3")).alias("ccn3"),
                     is_digit_key(F.col("f_ccn3")).alias("is_digit"))
 
 

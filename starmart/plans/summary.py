@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starmart.operators.mart import (
-    attach_sets, group_lists, label_sets, resolve, sorted_list, with_default)
+    attach_sets, group_lists, label_sets, sorted_list, with_default)
 from starmart.plans.countries import CountryStar
 
 ATTRIBUTES = ["country_name", "official_country_name", "capital", "region", "area", "population",
@@ -84,8 +84,9 @@ def group_by_attributes(star: CountryStar) -> DataFrame:
 def count_non_null(star: CountryStar) -> DataFrame:
     """Per country code, links whose currency or language name is known (repeats counted)."""
     def known(bridge, dim, code, name, alias):
-        r = resolve(bridge.where(F.col("country_code").isNotNull()), dim, code, name)
-        return r.groupBy("country_code").agg(F.count(name).alias(alias))
+        named = dim.where(F.col(name).isNotNull()).select(code).distinct()
+        links = bridge.where(F.col("country_code").isNotNull()).join(named, code, "left_semi")
+        return links.groupBy("country_code").agg(F.count(F.lit(1)).alias(alias))
     cur = known(star.countries_currencies, star.currencies, "currency_code", "currency_name",
                 "currency_names")
     lang = known(star.countries_languages, star.languages, "language_code", "language_name",

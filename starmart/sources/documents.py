@@ -13,8 +13,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starmart.functions.json_values import (
-    ARRAY, NUMBER, OBJECT, STRING, compact_json, field, json_kind, strict_json, string_elements,
-    strip_json_ws)
+    ARRAY, NUMBER, OBJECT, STRING, compact_json, field, json_kind, strict_json, string_elements)
 
 # The ten fields a countries endpoint is asked for.
 FIELDS = ["ccn3", "name", "flags", "population", "capital", "region", "languages", "area",
@@ -38,10 +37,10 @@ def with_fields(df: DataFrame, raw: str = "raw") -> DataFrame:
     (``k_<name>``).
     """
     doc = strict_json(F.col(raw))
-    first = F.substring(strip_json_ws(F.col(raw)), 1, 1)
+    opens_object = F.col(raw).rlike(r"\A[ \t\n\r]*\{")
     out = df.withColumn("doc", doc)
     out = out.withColumn("is_json", F.col("doc").isNotNull())
-    out = out.withColumn("is_object", F.col("is_json") & (first == "{"))
+    out = out.withColumn("is_object", F.col("is_json") & opens_object)
     obj = F.when(F.col("is_object"), F.col("doc"))
     cols = [F.col(c) for c in out.columns]
     cols += [field(obj, f).alias(f"f_{f}") for f in FIELDS]
