@@ -117,26 +117,49 @@ def cascade_counts(before: dict[str, DataFrame], after: dict[str, DataFrame]) ->
     return out
 
 
+def _rows(df: DataFrame, table: str, rules: list[str]) -> DataFrame:
+    """Unpivot a one-row frame of counts into (table_name, rule, violations) rows."""
+    pairs = ", ".join(f"'{r}', `{r}`" for r in rules)
+    return df.selectExpr(f"stack({len(rules)}, {pairs}) AS (rule, violations)").select(
+        F.lit(table).alias("table_name"), "rule", F.col("violations").cast("bigint"))
+
+
 def gate_report(star: CountryStar) -> DataFrame:
-    """Fifteen (table_name, rule, violations) rows; the gate passes when all are zero."""
+    """Fifteen (table_name, rule, violations) rows; the gate passes when all are zero.
+
+    Row rules of a table are counted together in one conditional aggregate, and both references
+    of a bridge in one pass over it (left joins to the distinct parent keys).
+    """
     c = star.countries
+    conformed = star.conformed
+    row_rules = conformed.agg(
+        F.count_if(F.size("violations") > 0).alias("conform"),
+        F.count_if(not_true(F.col("area") > 0)).alias("area_positive"),
+        F.count_if(not_true(F.col("population") >= 0)).alias("population_non_negative"),
+        F.count_if(not_true(F.col("gini").between(0, 100))).alias("gini_range"))
     parts = [
         count_key(c, ["country_code"], "countries", "primary_key"),
-        count_rows(star.conformed.where(F.size("violations") > 0), "countries", "conform"),
-        count_rows(area_not_positive(c), "countries", "area_positive"),
-        count_rows(population_negative(c), "countries", "population_non_negative"),
-        count_rows(gini_out_of_range(c), "countries", "gini_range"),
+        _rows(row_rules, "countries",
+              ["conform", "area_positive", "population_non_negative", "gini_range"]),
     ]
     v = star.conform_violations
     for dim, key in (("currencies", "currency_code"), ("languages", "language_code")):
         parts.append(count_key(star.table(dim), [key], dim, "primary_key"))
         parts.append(count_rows(v.where(F.col("table_name") == dim).select("row_key").distinct(),
                                 dim, "conform"))
+    country_keys = (c.select("country_code").where(F.col("country_code").isNotNull()).distinct()
+                    .withColumn("_has_country", F.lit(True)))
     for bridge, (code, dim) in BRIDGES.items():
         b = star.table(bridge)
         parts.append(count_key(b, ["country_code", code], bridge, "composite_key"))
-        parts.append(count_rows(orphans(b, "country_code", c), bridge, "foreign_key_countries"))
-        parts.append(count_rows(orphans(b, code, star.table(dim)), bridge, f"foreign_key_{dim}"))
+        dim_keys = (star.table(dim).select(code).where(F.col(code).isNotNull()).distinct()
+                    .withColumn("_has_code", F.lit(True)))
+        refs = b.join(country_keys, "country_code", "left").join(dim_keys, code, "left").agg(
+            F.count_if(F.col("country_code").isNotNull() & F.col("_has_country").isNull())
+            .alias("foreign_key_countries"),
+            F.count_if(F.col(code).isNotNull() & F.col("_has_code").isNull())
+            .alias(f"foreign_key_{dim}"))
+        parts.append(_rows(refs, bridge, ["foreign_key_countries", f"foreign_key_{dim}"]))
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p)

@@ -41,7 +41,7 @@ from starmart.functions.keys import (
 from starmart.operators.conform import conform, violation_rows
 from starmart.operators.dedup import first_per_key, mark_first
 from starmart.operators.quarantine import all_reasons, diagnostics, first_reason
-from starmart.session import cut_lineage
+from starmart.session import materialize
 from starmart.sources.documents import ordered_maps, with_fields
 
 # Declared column types of the star tables.
@@ -264,7 +264,7 @@ class CountryStar:
     @cached_property
     def judged(self) -> DataFrame:
         j = judged_documents(self.classified)
-        return cut_lineage(j) if self.materialize else j
+        return materialize(j, "judged") if self.materialize else j
 
     @cached_property
     def accepted(self) -> DataFrame:

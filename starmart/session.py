@@ -95,3 +95,19 @@ def spread(df: DataFrame) -> DataFrame:
     if df.rdd.getNumPartitions() < cores:
         return df.repartition(cores)
     return df
+
+
+def materialize(df: DataFrame, name: str = "table") -> DataFrame:
+    """Write ``df`` as a Parquet table in the shared checkpoint folder and read it back.
+
+    Like :func:`cut_lineage` this ends the lineage and survives executor loss, but the copy is
+    columnar: later scans read only the columns they use (a wide text column costs nothing to
+    the queries that do not select it), and filters on it are pushed into the scan.
+    """
+    base = checkpoint_dir(df.sparkSession)
+    if base is None:
+        return df
+    import uuid
+    path = f"{base.rstrip('/')}/tables/{name}-{uuid.uuid4().hex}"
+    df.write.parquet(path)
+    return df.sparkSession.read.parquet(path)

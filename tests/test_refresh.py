@@ -99,3 +99,12 @@ def test_reset_tables_twice(spark, workdir):
     assert first["countries_summary"] and first["countries_currencies"]
     second = [r.dropped for r in store.reset_tables(spark).orderBy("position").collect()]
     assert second == [False] * 6
+
+
+def test_command_line_refresh(spark, workdir):
+    from starmart.__main__ import main
+    tables = os.path.join(workdir, "tables")
+    _docs(spark, CLEAN).write.parquet(os.path.join(tables, "country_docs.parquet"))
+    root = os.path.join(workdir, "cli")
+    assert main(["refresh", "--tables", tables, "--root", root, "--retries", "0"]) == 0
+    assert store.current_version(spark, root) is not None
