@@ -97,13 +97,16 @@ def write_clustered(df: DataFrame, path: str, column: str = "Region",
     """Write one folder per distinct ``column`` value, rows ordered by ``sort_by`` inside.
 
     Filters on the column then prune whole folders, and Parquet min/max statistics on the sorted
-    column let range filters skip row groups.
+    column let range filters skip row groups.  Rows are range-partitioned on (value, sort
+    column), so a value holding most rows is split across several tasks, each writing a sorted
+    file of its population range.
     """
     key = f"_{column.lower()}_key"
-    (df.withColumn(key, region_partition_key(F.col(column)))
-       .repartition(key)
-       .sortWithinPartitions(key, sort_by)
-       .write.mode("overwrite").partitionBy(key).parquet(path))
+    keyed = df.withColumn(key, region_partition_key(F.col(column)))
+    n = df.sparkSession.sparkContext.defaultParallelism
+    (keyed.repartitionByRange(n, key, sort_by)
+          .sortWithinPartitions(key, sort_by)
+          .write.mode("overwrite").partitionBy(key).parquet(path))
 
 
 def read_clustered(spark: SparkSession, path: str, column: str = "Region") -> DataFrame:
