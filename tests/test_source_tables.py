@@ -102,8 +102,16 @@ def test_approx_distinct_keys_within_five_percent(spark, folder):
 
 
 def test_snapshot_documents_keep_key_order(spark, folder):
+    bodies = {r["response_id"]: r["body"] for r in
+              pq.read_table(f"{folder}/api_responses.parquet").to_pylist()}
+    checked = 0
     for r in jobs.current_snapshot(spark, folder).collect():
-        v = model.parse(r.raw)
-        g = model.get(v, "gini")
-        if model.kind(g) == "object" and len(g) > 1:
-            assert list(json.loads(r.raw)["gini"]) == [k for k, _ in g]
+        original = model.parse(bodies[r.response_id].strip(" \t\n\r"))[r.pos]
+        copy = model.parse(r.raw)
+        if model.kind(original) == "object":
+            assert [k for k, _ in copy] == [k for k, _ in original]
+            g, h = model.get(original, "gini"), model.get(copy, "gini")
+            if model.kind(g) == "object":
+                assert [k for k, _ in h] == [k for k, _ in g]
+                checked += 1
+    assert checked > 0
