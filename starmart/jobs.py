@@ -106,7 +106,13 @@ def valid_key_filter(spark, folder):
 
 
 def quarantine_records(spark, folder):
-    return country_star(spark, folder).diagnostics
+    """Write the diagnostics table, counting rejects and warnings per reason; read it back."""
+    from starmart.operators.quarantine import write_diagnostics
+    from starmart.plans.countries import REJECT_REASONS, WARN_REASONS
+    reasons = [("reject", r) for r in REJECT_REASONS] + [("warn", w) for w in WARN_REASONS]
+    path = f"{_root(spark, 'diagnostics')}/diagnostics"
+    table, _ = write_diagnostics(country_star(spark, folder).diagnostics, path, reasons)
+    return table
 
 
 def quarantine_summary(spark, folder):
@@ -254,10 +260,12 @@ def cascade_delete(spark, folder):
     """Apply the delete requests, write the result as a new version, report the counts."""
     from starmart.store import publish_version
     star = country_star(spark, folder)
+    root = _root(spark, "cascade")
+    before = publish_version(spark, star.tables(), root)
     deletions = read_table(spark, folder, "country_deletions")
-    after = checks.after_deletions(star, deletions, cascade=True)
-    written = publish_version(spark, after, name="cascade_delete")
-    return checks.cascade_counts(star.tables(), written)
+    after = checks.after_deletions(CountryStar.from_tables(before), deletions, cascade=True)
+    written = publish_version(spark, after, root)
+    return checks.cascade_counts(before, written)
 
 
 def check_area_positive(spark, folder):
@@ -521,3 +529,8 @@ def key_collisions(spark, folder):
 def dimension_name_conflicts(spark, folder):
     from starmart.plans.insights import dimension_name_conflicts as conflicts
     return conflicts(country_star(spark, folder))
+
+
+def request_sessions(spark, folder):
+    return requests.request_sessions(mart(spark, folder),
+                                     read_table(spark, folder, "summary_requests"))

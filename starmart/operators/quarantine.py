@@ -53,3 +53,18 @@ def diagnostics(df: DataFrame, reject: str, warnings: str, seq: str = "seq",
 def reason_counts(diag: DataFrame) -> DataFrame:
     """Number of diagnostics rows per (severity, reason)."""
     return diag.groupBy("severity", "reason").agg(F.count(F.lit(1)).alias("rows"))
+
+
+def write_diagnostics(diag: DataFrame, path: str, reasons: Sequence[tuple[str, str]]):
+    """Write the diagnostics table, counting rows per (severity, reason) during the write.
+
+    The counts come from ``DataFrame.observe``, collected as the write runs, so no second pass
+    over the table is needed.  Returns ``(table read back, {(severity, reason): rows})``.
+    """
+    from pyspark.sql import Observation
+    obs = Observation("diagnostics")
+    metrics = [F.count_if((F.col("severity") == s) & (F.col("reason") == r)).alias(f"{s}:{r}")
+               for s, r in reasons]
+    diag.observe(obs, *metrics).write.mode("overwrite").parquet(path)
+    counts = {tuple(k.split(":", 1)): v for k, v in obs.get.items()}
+    return diag.sparkSession.read.parquet(path), counts

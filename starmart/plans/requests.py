@@ -106,3 +106,25 @@ def request_details(browsed: DataFrame) -> DataFrame:
         format_caption("Flag of %s.", F.col("Country_Name")).alias("title"),
         format_caption("Capital: %s | Region: %s", F.col("Capital"), F.col("Region"))
         .alias("caption"))
+
+
+def request_sessions(mart: DataFrame, requests: DataFrame) -> DataFrame:
+    """Per browser session: requests, distinct region options, and requests that ask for a page
+    past the end of their region option or sort on an unknown column.
+
+    The page count of every option comes from one aggregate over the mart (one row per region
+    plus the all-regions option), joined to the requests on the option key.
+    """
+    from starmart.plans.dashboard import page_counts
+    pages = page_counts(mart).select(
+        F.when(F.col("all_regions"), F.lit("A")).otherwise(region_key(F.col("region")))
+        .alias("scope"), F.col("pages"))
+    req = normalized_requests(requests).join(requests.select("request_id", "session_id"),
+                                             "request_id")
+    joined = req.join(pages, "scope", "left")
+    past_end = F.coalesce(F.col("page") >= F.coalesce(F.col("pages"), F.lit(0)), F.lit(False))
+    return joined.groupBy("session_id").agg(
+        F.count(F.lit(1)).alias("requests"),
+        F.count_distinct("scope").alias("region_options"),
+        F.count_if(past_end | (F.col("page") < 0)).alias("pages_out_of_range"),
+        F.count_if(F.col("order_id").isNull()).alias("unknown_sorts"))

@@ -103,3 +103,13 @@ def test_clean_input_passes_the_gate(spark):
     docs = spark.createDataFrame(list(enumerate(clean)), "seq BIGINT, raw STRING")
     report = [r.violations for r in gate_report(CountryStar(docs)).collect()]
     assert len(report) == 15 and sum(report) == 0
+
+
+def test_diagnostics_write_counts_reasons(star, workdir):
+    from starmart.operators.quarantine import write_diagnostics
+    table, counts = write_diagnostics(star.diagnostics, f"{workdir}/diag",
+                                      [("reject", "duplicate"), ("reject", "invalid_key"),
+                                       ("warn", "bad_currencies"), ("reject", "bad_gini")])
+    assert table.count() == 8
+    assert counts == {("reject", "duplicate"): 2, ("reject", "invalid_key"): 3,
+                      ("warn", "bad_currencies"): 1, ("reject", "bad_gini"): 0}

@@ -60,8 +60,8 @@ def test_restart_after_a_stop_ends_like_one_run(spark, workdir, stop):
         full_refresh(spark, _docs(spark, CLEAN), root, stop_after=stop)
     assert store.current_version(spark, root) is None  # nothing partial is visible
     again = _report(full_refresh(spark, _docs(spark, CLEAN), root))
-    reference = _report(full_refresh(spark, _docs(spark, CLEAN), os.path.join(workdir, "ref")))
-    assert again == reference
+    uninterrupted = _report(full_refresh(spark, _docs(spark, CLEAN), os.path.join(workdir, "one")))
+    assert again == uninterrupted
     assert published_tables(spark, root)["countries"].count() == 3
 
 
