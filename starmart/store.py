@@ -114,6 +114,17 @@ def read_clustered(spark: SparkSession, path: str, column: str = "Region") -> Da
     return spark.read.parquet(path).drop(key)
 
 
+def read_region(spark: SparkSession, path: str, value: str | None,
+                column: str = "Region") -> DataFrame:
+    """The rows of one region of a clustered layout, reading only that region's folder.
+
+    The filter is on the partition value, so Spark prunes every other folder before reading.
+    """
+    key = f"_{column.lower()}_key"
+    df = spark.read.parquet(path)
+    return df.where(F.col(key) == region_partition_key(F.lit(value).cast("string"))).drop(key)
+
+
 def write_tables(tables: dict[str, DataFrame], folder: str,
                  clustered: set[str] | frozenset[str] = frozenset()) -> None:
     for name, df in tables.items():
