@@ -13,15 +13,15 @@ from pyspark.sql import functions as F
 # JSON allows exactly these four white-space characters around a value (RFC 8259).
 _JSON_WS_EDGES = r"^[ \t\n\r]+|[ \t\n\r]+$"
 
-# A text whose first and last non-blank characters can open and close one JSON value.
-_CLOSED_VALUE = (r"(?s)\A[ \t\n\r]*(\{.*\}|\[.*\]|\".*\"|t.*e|f.*e|n.*l|[-0-9]|[-0-9].*[0-9])"
-                 r"[ \t\n\r]*\z")
 
 # Kinds returned by json_kind.
 MISSING, NULL, OBJECT, ARRAY, STRING, NUMBER, BOOLEAN = (
     "missing", "null", "object", "array", "string", "number", "boolean")
 
 
+# Texts up to this length always fit a VARIANT.
+VARIANT_BYTES = 64 << 20
+
 # Leading word of schema_of_variant -> kind; every other word is a numeric type.
 _KIND_BY_HEAD = {"OBJECT": OBJECT, "ARRAY": ARRAY, "STRING": STRING, "BOOLEAN": BOOLEAN,
                  "VOID": NULL}
@@ -36,10 +36,20 @@ def strict_json(text: Column) -> Column:
     """Parse strict JSON into a VARIANT, or NULL.
 
     ``try_parse_json`` already rejects duplicate keys, NaN, leading zeros, comments and bad
-    escapes.  It stops after the first complete value, so the last character of the trimmed text
-    must also close that value; this rejects trailing text such as ``{"a":1} junk``.
+    escapes, but stops after the first complete value.  So the text is parsed as the first of two
+    array elements, the other being its hash: any text after the value moves or hides the hash.
+
+    A VARIANT holds at most 128 MiB.  A longer text that doesn't parse stops the job with an error,
+    because it may well be valid.
     """
-    return F.when(text.rlike(_CLOSED_VALUE), F.try_parse_json(text))
+    mark = F.xxhash64(text)
+    pair = F.try_parse_json(F.concat(F.lit("["), text, F.lit(","), mark.cast("string"), F.lit("]")))
+    value = F.transform(F.array(pair), lambda v: F.when(
+        F.try_variant_get(v, "$[1]", "bigint") == mark, F.variant_get(v, "$[0]", "variant")))[0]
+    too_long = F.concat(F.lit("a JSON text is too long to parse, bytes: "), F.octet_length(text).cast("string"),
+                        F.lit(", beginning: "), F.substring(text, 1, 80))
+    return F.when(F.octet_length(text) <= VARIANT_BYTES, value).otherwise(
+        F.coalesce(value, F.when(text.isNotNull(), F.raise_error(too_long).cast("variant"))))
 
 
 def field(v: Column, name: str) -> Column:

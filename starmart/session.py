@@ -56,14 +56,20 @@ def checkpoint_dir(spark: SparkSession) -> str | None:
     return None
 
 
+def _shared_folder(spark: SparkSession) -> str:
+    folder = checkpoint_dir(spark)
+    if folder is None:
+        raise ValueError("no spark.checkpoint.dir is set; name a folder that all executors share")
+    return folder
+
+
 def cut_lineage(df: DataFrame) -> DataFrame:
     """Materialise ``df`` in the shared checkpoint folder and return a DataFrame reading it.
 
-    A reliable checkpoint survives the loss of executors, unlike cached blocks.  Without a shared
-    folder (a cluster that names none) the plan is returned unchanged and Spark recomputes it.
+    A reliable checkpoint survives the loss of executors, unlike cached blocks.  A cluster that names no
+    shared folder is an error: a plan that runs twice may order equal rows differently.
     """
-    if checkpoint_dir(df.sparkSession) is None:
-        return df
+    _shared_folder(df.sparkSession)
     return df.checkpoint(eager=True)
 
 
@@ -72,9 +78,7 @@ def scratch_root(spark: SparkSession, name: str) -> str:
 
     It lives beside the checkpoints, so on a cluster it is on shared storage.
     """
-    base = checkpoint_dir(spark)
-    if base is None:
-        raise ValueError("no spark.checkpoint.dir is set; pass an explicit output location")
+    base = _shared_folder(spark)
     if base.startswith("file:"):
         base = base[len("file:"):]
     if "://" in base:
@@ -104,9 +108,7 @@ def materialize(df: DataFrame, name: str = "table") -> DataFrame:
     columnar: later scans read only the columns they use (a wide text column costs nothing to
     the queries that do not select it), and filters on it are pushed into the scan.
     """
-    base = checkpoint_dir(df.sparkSession)
-    if base is None:
-        return df
+    base = _shared_folder(df.sparkSession)
     import uuid
     path = f"{base.rstrip('/')}/tables/{name}-{uuid.uuid4().hex}"
     df.write.parquet(path)

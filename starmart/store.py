@@ -192,11 +192,19 @@ def replace_typed_table(spark: SparkSession, name: str, df: DataFrame, ddl: str,
     """Replace catalog table ``name`` with declared column types and insert ``df``.
 
     Spark checks VARCHAR lengths on insert and fails on a longer value (trailing blanks aside),
-    as a database would; the declared types come back on read.
+    as a database would; the declared types come back on read.  The rows are loaded into a table of
+    their own, in a new folder under ``location``, which takes the name once it is complete: after a
+    refused load the earlier table is still there.
     """
+    load = f"{name}_{uuid.uuid4().hex}"
+    spark.sql(f"CREATE TABLE {_quote(load)} ({ddl}) USING parquet LOCATION '{location}/{load}'")
+    try:
+        df.write.insertInto(load)
+    except Exception:
+        spark.sql(f"DROP TABLE {_quote(load)}")
+        raise
     spark.sql(f"DROP TABLE IF EXISTS {_quote(name)}")
-    spark.sql(f"CREATE TABLE {_quote(name)} ({ddl}) USING parquet LOCATION '{location}'")
-    df.write.insertInto(name, overwrite=True)
+    spark.sql(f"ALTER TABLE {_quote(load)} RENAME TO {_quote(name)}")
     return spark.table(name)
 
 
