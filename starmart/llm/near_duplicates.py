@@ -23,6 +23,11 @@ from starmart.session import materialize
 # probability of 0.99999, and those that share a third with less than 0.03.
 BANDS, ROWS = 48, 7
 RING_BITS = 22
+# One bit of each of so many coordinates, in words of 64, estimates a similarity of 0.8 within 0.02.
+BITS = 1024
+SKETCH = [f"w{i}" for i in range(BITS // 64)]
+# A pair is worth its full sets if it comes within four times that error.
+ERRORS = 4
 
 
 @lru_cache(1)
@@ -32,16 +37,16 @@ def _ring(length: int) -> np.ndarray:
     return sliding_window_view(np.concatenate([ranks, ranks[:length]]), length)
 
 
-def signature(hashes: np.ndarray, length: int = BANDS * ROWS) -> np.ndarray:
+def signature(hashes: np.ndarray, length: int = BITS) -> np.ndarray:
     """The circulant MinHash signature of a set of at least one 64-bit hash."""
     place = (mix(hashes ^ FACTORS[60]) >> np.uint64(64 - RING_BITS)).astype(np.int64)
     ring = _ring(length)
-    return np.min([ring[place[i:i + 1024]].min(0) for i in range(0, len(place), 1024)], axis=0)
+    return np.min([ring[place[i:i + 256]].min(0) for i in range(0, len(place), 256)], axis=0)
 
 
-def band_keys(hashes: np.ndarray) -> np.ndarray:
-    """One 64-bit key for each band of the signature."""
-    rows = signature(hashes).reshape(BANDS, ROWS).astype(np.uint64)
+def band_keys(coordinates: np.ndarray) -> np.ndarray:
+    """One 64-bit key for each band of a signature."""
+    rows = coordinates[:BANDS * ROWS].reshape(BANDS, ROWS).astype(np.uint64)
     return mix((rows * FACTORS[:ROWS]).sum(1) + np.arange(BANDS, dtype=np.uint64) * FACTORS[61]).view(np.int64)
 
 
@@ -54,7 +59,7 @@ def _sets(column: pa.Array, width: int):
 
 
 def sketches(text: Column, width: int) -> Column:
-    """Size of the shingle set, a 128-bit hash of it in two halves, and its band keys."""
+    """Size of the shingle set, a 128-bit hash of it in two halves, its band keys and then its bits."""
     @F.arrow_udf("struct<n: long, a: long, b: long, bands: array<long>>")
     def sketched(texts: pa.Array) -> pa.Array:
         n, a, b, bands, at = [], [], [], [], [0]
@@ -63,8 +68,10 @@ def sketches(text: Column, width: int) -> Column:
             a.append(int(mix(s ^ FACTORS[62]).sum().view(np.int64)))
             b.append(int(mix(s ^ FACTORS[63]).sum().view(np.int64)))
             if len(s):
-                bands.append(band_keys(s))
-            at.append(at[-1] + BANDS * bool(len(s)))
+                coordinates = signature(s)
+                bits = np.packbits((coordinates & 1).astype(np.uint8)).view(np.int64)
+                bands += [band_keys(coordinates), bits]
+            at.append(at[-1] + (BANDS + len(SKETCH)) * bool(len(s)))
         flat = np.concatenate(bands) if bands else np.zeros(0, np.int64)
         keys = pa.ListArray.from_arrays(pa.array(at, pa.int32()), pa.array(flat))
         return pa.StructArray.from_arrays(
@@ -98,16 +105,19 @@ def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80) -> DataF
         rows.where("n > 0").groupBy("a", "b", "n")
         .agg(F.min("doc_id").alias("first_id"), F.min(F.struct("doc_id", "text_hash", "bands")).alias("one"))
         .select(F.monotonically_increasing_id().alias("id"), "a", "b", "n", "first_id", "one.*"), "classes")
-    members = classes.select("id", "n", F.explode("bands").alias("band"))
-
-    # In each band the member of lowest hash is the hub: groups of copies gather around few hubs.
-    hubs = members.groupBy("band").agg(F.count("*").alias("size"), F.min(
-        F.struct(F.xxhash64("id").alias("order"), "id", "n")).alias("hub")).where("size > 1")
-    met = materialize(members.join(hubs, "band").select("band", "id", "n", F.col("hub.id").alias("hub"),
-                                                        F.col("hub.n").alias("hub_n")), "met")
+    members = classes.select("id", "n", F.explode(F.slice("bands", 1, BANDS)).alias("band"))
+
+    sizes = members.groupBy("band").agg(F.count("*").alias("size")).where("size > 1")
+    shared = materialize(members.join(sizes, "band"), "shared")
+    # In each band the member that met most others is the hub: copies gather around their common source.
+    central = shared.groupBy("id").agg(F.sum("size").alias("weight"))
+    shared = shared.select("band", "id", "n").join(central, "id")
+    hubs = shared.groupBy("band").agg(F.max(F.struct("weight", "id", "n")).alias("hub"))
+    met = materialize(shared.join(hubs, "band").select("band", "id", "n", F.col("hub.id").alias("hub"),
+                                                       F.col("hub.n").alias("hub_n")), "met")
     similar_size = f"100 * least(n, {{0}}) >= {percent} * greatest(n, {{0}})"
     tried = materialize(met.where("id <> hub").where(similar_size.format("hub_n"))
-                        .select(F.col("id").alias("a"), F.col("hub").alias("b")).distinct(), "pairs")
+                        .select(F.greatest("id", "hub").alias("a"), F.least("id", "hub").alias("b")).distinct(), "pairs")
     # Full sets are needed only of documents that met another one.
     wanted = met.select("id").distinct().join(classes.select("id", "doc_id", "text_hash"), "id")
     key = F.coalesce("doc_id", F.lit(-1)).alias("doc_key")
@@ -118,16 +128,22 @@ def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80) -> DataF
 
     links = confirmed(tried, sets, percent)
     groups = components(links)
-    # A hub may miss links between other members.  Where a band still holds several groups, the
-    # members of different groups are compared as well.
+    # A hub may miss links between other members.  Where a band still holds several groups, members of
+    # different groups are compared as well, if their bits leave a chance.
     now = met.join(groups, "id", "left").select("band", "id", "n", F.coalesce("component", "id").alias("component"))
     split = now.groupBy("band").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low < high")
-    open_bands = materialize(now.join(split.select("band"), "band"), "open")
-    other = open_bands.select("band", F.col("id").alias("b"), F.col("n").alias("b_n"), F.col("component").alias("b_component"))
-    more = (open_bands.withColumnRenamed("id", "a").join(other, "band")
-            .where("a > b and component <> b_component").where(similar_size.format("b_n"))
-            .select("a", "b").distinct().join(tried, ["a", "b"], "left_anti")
-            .join(tried.select(F.col("a").alias("b"), F.col("b").alias("a")), ["a", "b"], "left_anti"))
+    bits = classes.select("id", F.slice("bands", 1, BANDS).alias("bands"), *[F.col("bands")[BANDS + i].alias(w) for i, w in enumerate(SKETCH)])
+    open_bands = materialize(now.join(split.select("band"), "band").join(bits, "id"), "open")
+    x, y = open_bands.alias("x"), open_bands.alias("y")
+    equal = (1 + percent / 100) / 2
+    apart = BITS * (1 - equal) + ERRORS * (BITS * equal * (1 - equal)) ** 0.5
+    differing = " + ".join(f"bit_count(x.{w} ^ y.{w})" for w in SKETCH)
+    chance = F.expr(f"x.band = y.band and x.id > y.id and x.component <> y.component and "
+                    f"100 * least(x.n, y.n) >= {percent} * greatest(x.n, y.n) and {differing} <= {apart} "
+                    # Each pair comes once, from the first of the bands it shares.
+                    "and array_min(array_intersect(x.bands, y.bands)) = x.band")
+    more = x.join(y, chance).select(F.col("x.id").alias("a"), F.col("y.id").alias("b"))
+    more = more.join(tried, ["a", "b"], "left_anti")
     late = confirmed(materialize(more, "pairs"), sets, percent)
     if not late.isEmpty():
         groups = components(links.unionAll(late))

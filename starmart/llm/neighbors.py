@@ -34,10 +34,10 @@ class Router:
 
 def _nearest(queries: np.ndarray, vectors: np.ndarray, k: int, own: np.ndarray | None = None) -> np.ndarray:
     out = []
-    for i in range(0, len(queries), 1024):
-        s = queries[i:i + 1024] @ vectors.T
+    for i in range(0, len(queries), 256):
+        s = queries[i:i + 256] @ vectors.T
         if own is not None:
-            s[np.arange(len(s)), own[i:i + 1024]] = -np.inf
+            s[np.arange(len(s)), own[i:i + 256]] = -np.inf
         out.append(np.argpartition(-s, k - 1, axis=1)[:, :k])
     return np.concatenate(out)
 
@@ -129,7 +129,7 @@ def fit(vectors: np.ndarray, parts: int = 64, k: int = 20, recall: float = 0.95,
     return router
 
 
-def search(vectors: DataFrame, is_query: str, k: int = 20, sample_rows: int = 16_000, parts: int = 64,
+def search(vectors: DataFrame, is_query: str, k: int = 20, sample_rows: int = 8_000, parts: int = 64,
            recall: float = 0.95) -> DataFrame:
     """The ``k`` vectors of largest inner product for each query: (query_id, rank, vec_id, score).
 

@@ -13,8 +13,10 @@ import zlib
 from bisect import bisect_right, insort
 from collections import defaultdict
 from functools import cached_property, lru_cache
+from itertools import chain, compress
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, functions as F
@@ -25,6 +27,7 @@ from starmart.llm.text import LOWER, hash_spans, row_blocks, word_spans
 # Punctuation that never joins the letters before it in one token.
 MARKS = np.zeros(256, bool)
 MARKS[list(b".,!*&$%#|")] = True
+# ASCII letters; with the lead byte 0xC3, UTF-8 has the accented ones of Western Europe and two signs.
 LETTERS = np.zeros(256, bool)
 LETTERS[65:91] = LETTERS[97:123] = True
 
@@ -61,21 +64,21 @@ class WordTokenizer:
         return out
 
     def _learn(self, words: list[str], keys: list[int]) -> None:
-        plain = [i for i, w in enumerate(words) if w.isascii() and w.isalpha()]
-        found: list[np.ndarray | None] = [None] * len(words)
-        # A word of plain letters ends with exactly one token that closes a word, so many can be
+        # A word of Latin letters ends with exactly one token that closes a word, so many can be
         # tokenised as one text.
-        joined = np.array(self.tokenizer.encode(" ".join(words[i] for i in plain), add_special_tokens=False).ids, np.int32)
-        cuts = np.flatnonzero(self.ends_word[joined]) + 1 if len(joined) else np.zeros(0, np.int64)
-        if len(cuts) == len(plain):
-            for i, ids in zip(plain, np.split(joined, cuts[:-1]) if len(cuts) else []):
-                found[i] = ids
-        rest = [i for i, ids in enumerate(found) if ids is None]
-        for i, e in zip(rest, self.tokenizer.encode_batch_fast([words[i] for i in rest], add_special_tokens=False)):
-            found[i] = np.array(e.ids, np.int32)
-        self.places.update(zip(keys, range(len(self.ends) - 1, len(self.ends) - 1 + len(keys))))
-        self.ids = np.concatenate([self.ids, *found])
-        self.ends = np.concatenate([self.ends, self.ends[-1] + np.cumsum([len(x) for x in found])])
+        plain = [w.isalpha() and (w.isascii() or max(w) < "\u0180") for w in words]
+        joined = self.tokenizer.encode(" ".join(compress(words, plain)), add_special_tokens=False).ids
+        joined = np.array(joined, np.int32)
+        cuts = np.flatnonzero(self.ends_word[joined]) + 1
+        if len(cuts) != sum(plain):
+            plain, joined, cuts = [False] * len(words), joined[:0], cuts[:0]
+        others = [not p for p in plain]
+        rest = [e.ids for e in self.tokenizer.encode_batch_fast(list(compress(words, others)), add_special_tokens=False)]
+        first = len(self.ends) - 1
+        self.places.update(zip(chain(compress(keys, plain), compress(keys, others)), range(first, first + len(keys))))
+        self.ids = np.concatenate([self.ids, joined, np.fromiter(chain.from_iterable(rest), np.int32)])
+        lengths = np.concatenate([np.diff(cuts, prepend=0), np.array([len(x) for x in rest], np.int64)])
+        self.ends = np.concatenate([self.ends, self.ends[-1] + np.cumsum(lengths)])
 
     def encode(self, data: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Ids of all rows after one another, and the bounds of the rows in them."""
@@ -87,17 +90,21 @@ class WordTokenizer:
         if b"<|" not in data.tobytes():
             folded = LOWER[data]
             # Words split off the punctuation after them, so that fewer different ones remain.
-            extra = np.flatnonzero(MARKS[data[1:]] & LETTERS[data[:-1]]) + 1
+            letter = LETTERS[data]
+            letter[1:] |= (data[:-1] == 0xC3) & (data[1:] != 0x97) & (data[1:] != 0xB7)
+            extra = np.flatnonzero(MARKS[data[1:]] & letter[:-1]) + 1
             extra = extra[~np.isin(extra, bounds)]
             starts, ends = np.sort(np.concatenate([starts, extra])), np.sort(np.concatenate([ends, extra]))
             row = np.searchsorted(bounds, starts, "right") - 1
-        keys, first, inverse = np.unique(hash_spans(folded, starts, ends), return_index=True, return_inverse=True)
+        inverse, keys = pd.factorize(hash_spans(folded, starts, ends))
+        first = np.empty(len(keys), np.int64)
+        first[inverse[::-1]] = np.arange(len(inverse))[::-1]
         if len(self.places) > self.remembered:
             self._forget()
         known = keys.tolist()
         if new := [i for i, k in enumerate(known) if k not in self.places]:
-            at = first[new]
-            words = [folded[s:e].tobytes().decode("utf-8") for s, e in zip(starts[at].tolist(), ends[at].tolist())]
+            at, raw = first[new], folded.tobytes()
+            words = [raw[s:e].decode("utf-8") for s, e in zip(starts[at].tolist(), ends[at].tolist())]
             self._learn(words, [known[i] for i in new])
         place = np.fromiter(map(self.places.__getitem__, known), np.int64, len(known))[inverse]
         begin = self.ends[place]

@@ -18,6 +18,8 @@ SPACE = np.zeros(256, bool)
 SPACE[[9, 10, 11, 12, 13, 32]] = True
 LOWER = np.arange(256, dtype=np.uint8)
 LOWER[65:91] += 32
+# Rows converted at a time.
+ROWS = 1000
 # Bytes hashed with one prefix sum; the tables of powers have this length.
 WINDOW = 1 << 19
 BASE = 0x9E3779B97F4A7C15
@@ -46,17 +48,16 @@ def row_blocks(column: pa.Array, limit: int = 1 << 21) -> Iterator[tuple[int, np
 
     Row ``first + i`` is ``bytes[bounds[i]:bounds[i + 1]]``; a null is an empty text.
     """
-    if not len(column):
-        return
-    column = pc.fill_null(column.cast(pa.large_string()), "")
-    _, offsets, data = column.buffers()
-    offsets = np.frombuffer(offsets, np.int64)[column.offset:column.offset + len(column) + 1]
-    data = np.frombuffer(data, np.uint8) if data is not None else np.zeros(0, np.uint8)
-    first = 0
-    while first < len(column):
-        last = max(first + 1, int(np.searchsorted(offsets, offsets[first] + limit, "right")) - 1)
-        yield first, data[offsets[first]:offsets[last]], offsets[first:last + 1] - offsets[first]
-        first = last
+    for start in range(0, len(column), ROWS):
+        part = pc.fill_null(column.slice(start, ROWS).cast(pa.large_string()), "")
+        _, offsets, data = part.buffers()
+        offsets = np.frombuffer(offsets, np.int64)[part.offset:part.offset + len(part) + 1]
+        data = np.frombuffer(data, np.uint8) if data is not None else np.zeros(0, np.uint8)
+        first = 0
+        while first < len(part):
+            last = max(first + 1, int(np.searchsorted(offsets, offsets[first] + limit, "right")) - 1)
+            yield start + first, data[offsets[first]:offsets[last]], offsets[first:last + 1] - offsets[first]
+            first = last
 
 
 def word_spans(data: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
