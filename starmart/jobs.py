@@ -483,12 +483,12 @@ def endpoint_refresh(spark, folder):
 
 
 def refresh_restart(spark, folder):
-    """Stop a refresh after its first table write, run it again, return the second report."""
+    """Stop a refresh after its gate, which refused data reaches too, run it again, return the second report."""
     from starmart.plans.refresh import RefreshStopped, full_refresh as refresh
     docs = spread(read_table(spark, folder, "country_docs"))
     root = _root(spark, "restart")
     try:
-        refresh(spark, docs, root, stop_after="write:countries")
+        refresh(spark, docs, root, stop_after="gate")
     except RefreshStopped:
         pass
     return refresh(spark, docs, root)

@@ -1,11 +1,12 @@
 """Publishing: versions, the gate, restarts, sinks and the region layout."""
 
+import glob
 import os
 
 import pytest
 
 from starmart import store
-from starmart.plans.refresh import RefreshStopped, full_refresh, published_tables
+from starmart.plans.refresh import GateFailed, RefreshStopped, full_refresh, published_tables, require_clean
 from tests.test_edge_fixture import DOCS
 
 CLEAN = [DOCS[0], DOCS[5], DOCS[6]]
@@ -45,6 +46,22 @@ def test_refused_refresh_keeps_previous_version(spark, workdir):
     assert published_tables(spark, root)["countries"].count() == 3
 
 
+def test_gate_raises_with_the_failing_rules():
+    require_clean({("countries", "primary_key"): 0})
+    with pytest.raises(GateFailed, match="countries.primary_key: 2") as error:
+        require_clean({("countries", "primary_key"): 2, ("languages", "conform"): 0})
+    assert error.value.failures == {("countries", "primary_key"): 2}
+
+
+def test_changed_rules_get_a_new_version(spark, workdir, monkeypatch):
+    root = os.path.join(workdir, "r")
+    full_refresh(spark, _docs(spark, CLEAN), root)
+    before = store.current_version(spark, root)
+    monkeypatch.setattr("starmart.plans.refresh.RULES_REVISION", 1000)
+    full_refresh(spark, _docs(spark, CLEAN), root)
+    assert store.current_version(spark, root) != before
+
+
 def test_empty_snapshot_is_not_published(spark, workdir):
     root = os.path.join(workdir, "r")
     report = _report(full_refresh(spark, _docs(spark, ["[]"]), root))
@@ -65,6 +82,18 @@ def test_restart_after_a_stop_ends_like_one_run(spark, workdir, stop):
     assert published_tables(spark, root)["countries"].count() == 3
 
 
+def test_restart_replaces_a_half_written_table(spark, workdir):
+    root = os.path.join(workdir, "r")
+    with pytest.raises(RefreshStopped):
+        full_refresh(spark, _docs(spark, CLEAN), root, stop_after="write:countries")
+    parts = glob.glob(f"{root}/**/countries/*.parquet", recursive=True)
+    assert parts
+    for part in parts:
+        os.truncate(part, os.path.getsize(part) // 2)
+    full_refresh(spark, _docs(spark, CLEAN), root)
+    assert len(published_tables(spark, root)["countries"].collect()) == 3
+
+
 def test_clustered_layout_round_trips_regions(spark, workdir):
     rows = [("a", "Sundral", 3), ("b", "sundral ", 1), ("c", "", 2), ("d", None, 5),
             ("e", "Østerhav", 4), ("f", "Sundral", 9)]
