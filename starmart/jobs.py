@@ -96,11 +96,11 @@ def nested_field(spark, folder):
 
 def dedup_first(spark, folder):
     from starmart.plans.countries import dedup_winners
-    return dedup_winners(country_star(spark, folder).judged)
+    return dedup_winners(country_star(spark, folder, materialize=False).judged)
 
 
 def valid_key_filter(spark, folder):
-    j = country_star(spark, folder).judged
+    j = country_star(spark, folder, materialize=False).judged
     return j.where(F.col("is_winner") & F.col("valid_key")).select(
         "seq", F.col("ccn3_digits").alias("ccn3"))
 
@@ -111,12 +111,12 @@ def quarantine_records(spark, folder):
     from starmart.plans.countries import REJECT_REASONS, WARN_REASONS
     reasons = [("reject", r) for r in REJECT_REASONS] + [("warn", w) for w in WARN_REASONS]
     path = f"{_root(spark, 'diagnostics')}/diagnostics"
-    table, _ = write_diagnostics(country_star(spark, folder).diagnostics, path, reasons)
+    table, _ = write_diagnostics(country_star(spark, folder, materialize=False).diagnostics, path, reasons)
     return table
 
 
 def quarantine_summary(spark, folder):
-    return reason_counts(country_star(spark, folder).diagnostics)
+    return reason_counts(country_star(spark, folder, materialize=False).diagnostics)
 
 
 def typed_entry_filter(spark, folder):
@@ -129,11 +129,11 @@ def typed_entry_filter(spark, folder):
 
 
 def flatten_entity(spark, folder):
-    return flatten(country_star(spark, folder).accepted)
+    return flatten(country_star(spark, folder, materialize=False).accepted)
 
 
 def conform_schema(spark, folder):
-    star = country_star(spark, folder)
+    star = country_star(spark, folder, materialize=False)
     return star.conformed.select("seq", *[c for c in star.countries.columns])
 
 
@@ -142,29 +142,29 @@ def conform_violations(spark, folder):
 
 
 def unnest_currencies(spark, folder):
-    return country_star(spark, folder).currency_entries.select(
+    return country_star(spark, folder, materialize=False).currency_entries.select(
         "seq", "country_code", F.col("pos").cast("int").alias("pos"), "currency_code", "entry")
 
 
 def unnest_languages(spark, folder):
-    return country_star(spark, folder).language_entries.select(
+    return country_star(spark, folder, materialize=False).language_entries.select(
         "seq", "country_code", F.col("pos").cast("int").alias("pos"), "language_code", "entry")
 
 
 def currency_dimension(spark, folder):
-    return country_star(spark, folder).currencies_raw
+    return country_star(spark, folder, materialize=False).currencies_raw
 
 
 def language_dimension(spark, folder):
-    return country_star(spark, folder).languages_raw
+    return country_star(spark, folder, materialize=False).languages_raw
 
 
 def currency_bridge(spark, folder):
-    return country_star(spark, folder).countries_currencies
+    return country_star(spark, folder, materialize=False).countries_currencies
 
 
 def language_bridge(spark, folder):
-    return country_star(spark, folder).countries_languages
+    return country_star(spark, folder, materialize=False).countries_languages
 
 
 def table_counts(tables: dict[str, DataFrame]) -> DataFrame:
@@ -182,6 +182,7 @@ def normalize_star(spark, folder):
     from starmart.store import write_star
     star = country_star(spark, folder)
     written = write_star(spark, star)
+    star.release()
     return table_counts({n: written[n] for n in STAR_TABLES})
 
 
@@ -194,7 +195,7 @@ def countries_summary(spark, folder):
 
 
 def group_by_attributes(spark, folder):
-    return summary.group_by_attributes(country_star(spark, folder))
+    return summary.group_by_attributes(country_star(spark, folder, materialize=False))
 
 
 def count_non_null(spark, folder):
@@ -210,11 +211,11 @@ def empty_list_default(spark, folder):
 
 
 def display_projection(spark, folder):
-    return summary.display_projection(country_star(spark, folder))
+    return summary.display_projection(country_star(spark, folder, materialize=False))
 
 
 def null_default(spark, folder):
-    return summary.null_default(country_star(spark, folder))
+    return summary.null_default(country_star(spark, folder, materialize=False))
 
 
 def visible_columns(spark, folder):
@@ -262,6 +263,7 @@ def cascade_delete(spark, folder):
     star = country_star(spark, folder)
     root = _root(spark, "cascade")
     before = publish_version(spark, star.tables(), root)
+    star.release()
     deletions = read_table(spark, folder, "country_deletions")
     after = checks.after_deletions(CountryStar.from_tables(before), deletions, cascade=True)
     written = publish_version(spark, after, root)
@@ -269,15 +271,15 @@ def cascade_delete(spark, folder):
 
 
 def check_area_positive(spark, folder):
-    return checks.area_not_positive(country_star(spark, folder).countries)
+    return checks.area_not_positive(country_star(spark, folder, materialize=False).countries)
 
 
 def check_population_non_negative(spark, folder):
-    return checks.population_negative(country_star(spark, folder).countries)
+    return checks.population_negative(country_star(spark, folder, materialize=False).countries)
 
 
 def check_gini_range(spark, folder):
-    return checks.gini_out_of_range(country_star(spark, folder).countries)
+    return checks.gini_out_of_range(country_star(spark, folder, materialize=False).countries)
 
 
 def constraint_gate(spark, folder):
@@ -391,6 +393,7 @@ def typed_table_sink(spark, folder):
     for name in ("countries", "currencies", "languages"):
         out[name] = replace_typed_table(spark, name, star.table(name), DECLARED_DDL[name],
                                         f"{root}/{name}")
+    star.release()
     return out["countries"]
 
 
@@ -405,6 +408,7 @@ def inferred_table_sink(spark, folder):
         back = replace_table(spark, name, star.table(name), f"{root}/{name}")
         parts.append(back.select(F.lit(name).alias("table_name"), "country_code",
                                  F.col(code).alias("code")))
+    star.release()
     return parts[0].unionByName(parts[1])
 
 
@@ -461,6 +465,7 @@ def versioned_publish(spark, folder):
     tables["countries_summary"] = summary.countries_summary(star)
     root = _root(spark, "versions")
     publish_version(spark, tables, root, clustered={"countries_summary"})
+    star.release()
     current = read_current(spark, root, tables.keys(), clustered={"countries_summary"})
     return table_counts(current)
 

@@ -2,9 +2,7 @@
 
 Parquet tables have no enforced keys, so each database constraint becomes a query: primary and
 composite keys group on the key (a hash aggregate that combines map-side), foreign keys are
-anti-joins against the distinct parent keys, and row rules are filters.  :func:`gate_counts`
-folds them into one ``(table_name, rule, violations)`` report that decides whether a refresh may
-publish.
+anti-joins against the distinct parent keys, and row rules are filters.
 """
 
 from __future__ import annotations
@@ -14,9 +12,6 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-REPORT_SCHEMA = "table_name STRING, rule STRING, violations BIGINT"
-
-
 def key_groups(df: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Key values that are incomplete (a NULL part) or held by more than one row, with ``rows``."""
     incomplete = F.lit(False)
@@ -26,14 +21,6 @@ def key_groups(df: DataFrame, keys: Sequence[str]) -> DataFrame:
     return counted.where(incomplete | (F.col("rows") > 1))
 
 
-def key_surplus(groups: DataFrame, keys: Sequence[str]) -> Column:
-    """Violations of a key rule: all rows of incomplete keys, rows beyond the first otherwise."""
-    incomplete = F.lit(False)
-    for k in keys:
-        incomplete = incomplete | F.col(k).isNull()
-    return F.sum(F.when(incomplete, F.col("rows")).otherwise(F.col("rows") - 1))
-
-
 def orphans(child: DataFrame, key: str, parent: DataFrame, parent_key: str | None = None) -> DataFrame:
     """Child rows whose non-NULL ``key`` has no parent row; NULL references never break."""
     pk = parent_key or key
@@ -46,17 +33,6 @@ def not_true(pred: Column) -> Column:
     return ~F.coalesce(pred, F.lit(True))
 
 
-def count_rows(df: DataFrame, table: str, rule: str) -> DataFrame:
-    return df.agg(F.count(F.lit(1)).alias("violations")).select(
-        F.lit(table).alias("table_name"), F.lit(rule).alias("rule"), "violations")
-
-
-def count_key(df: DataFrame, keys: Sequence[str], table: str, rule: str) -> DataFrame:
-    g = key_groups(df, keys)
-    return g.agg(F.coalesce(key_surplus(g, keys), F.lit(0)).cast("bigint").alias("violations")) \
-        .select(F.lit(table).alias("table_name"), F.lit(rule).alias("rule"), "violations")
-
-
 def cascade(parent: DataFrame, key: str, deleted_keys: DataFrame) -> DataFrame:
     """Parent rows that survive a delete of ``deleted_keys`` (one column named ``key``)."""
     return parent.join(deleted_keys.where(F.col(key).isNotNull()).distinct(), key, "left_anti")

@@ -2,13 +2,15 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from functools import reduce
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starmart.functions.keys import DIGITS, digits_value
-from starmart.operators.constraints import (
-    count_key, count_rows, key_groups, keep_linked, not_true, orphans)
+from starmart.operators.constraints import key_groups, keep_linked, not_true, orphans
 from starmart.plans.countries import CountryStar
+from starmart.session import materialize
 
 PRIMARY_KEYS = {"countries": "country_code", "currencies": "currency_code",
                 "languages": "language_code"}
@@ -117,53 +119,56 @@ def cascade_counts(before: dict[str, DataFrame], after: dict[str, DataFrame]) ->
     return out
 
 
-def _rows(df: DataFrame, table: str, rules: list[str]) -> DataFrame:
-    """Unpivot a one-row frame of counts into (table_name, rule, violations) rows."""
-    pairs = ", ".join(f"'{r}', `{r}`" for r in rules)
-    return df.selectExpr(f"stack({len(rules)}, {pairs}) AS (rule, violations)").select(
-        F.lit(table).alias("table_name"), "rule", F.col("violations").cast("bigint"))
+def _key_counts(df: DataFrame, keys: list[str], **rules: Column) -> DataFrame:
+    """One row per key: its ``rows``, how many of them break each rule, and ``surplus``.
+
+    ``surplus`` counts the violations of the key itself: every row of an incomplete key, and the
+    rows beyond the first of a complete one.
+    """
+    grouped = df.groupBy(*keys).agg(
+        F.count(F.lit(1)).alias("rows"), *[F.count_if(broken).alias(rule) for rule, broken in rules.items()])
+    complete = F.lit(True)
+    for key in keys:
+        complete = complete & F.col(key).isNotNull()
+    return grouped.withColumn("surplus", F.col("rows") - complete.cast("int"))
+
+
+def _report(counts: DataFrame, table: str, **rules: str) -> DataFrame:
+    """(table_name, rule, violations) with the sum of a column of ``counts`` for each rule."""
+    pairs = ", ".join(f"'{rule}', coalesce(sum({column}), 0L)" for rule, column in rules.items())
+    totals = counts.agg(F.expr(f"map({pairs})").alias("totals"))
+    return totals.select(F.explode("totals").alias("rule", "violations")).select(
+        F.lit(table).alias("table_name"), "rule", "violations")
 
 
 def gate_report(star: CountryStar) -> DataFrame:
     """Fifteen (table_name, rule, violations) rows; the gate passes when all are zero.
 
-    Row rules of a table are counted together in one conditional aggregate, and both references
-    of a bridge in one pass over it (left joins to the distinct parent keys).
+    Each table is read once and reduced to one row per key, which is stored.  These counts give the
+    rules of the table's own rows, and they are the parents that links are looked up in.
     """
-    c = star.countries
-    conformed = star.conformed
-    row_rules = conformed.agg(
-        F.count_if(F.size("violations") > 0).alias("conform"),
-        F.count_if(not_true(F.col("area") > 0)).alias("area_positive"),
-        F.count_if(not_true(F.col("population") >= 0)).alias("population_non_negative"),
-        F.count_if(not_true(F.col("gini").between(0, 100))).alias("gini_range"))
-    parts = [
-        count_key(c, ["country_code"], "countries", "primary_key"),
-        _rows(row_rules, "countries",
-              ["conform", "area_positive", "population_non_negative", "gini_range"]),
-    ]
-    v = star.conform_violations
-    for dim, key in (("currencies", "currency_code"), ("languages", "language_code")):
-        parts.append(count_key(star.table(dim), [key], dim, "primary_key"))
-        parts.append(count_rows(v.where(F.col("table_name") == dim).select("row_key").distinct(),
-                                dim, "conform"))
-    country_keys = (c.select("country_code").where(F.col("country_code").isNotNull()).distinct()
-                    .withColumn("_has_country", F.lit(True)))
+    nonconforming = F.size("violations") > 0
+    parents = {
+        "countries": _key_counts(
+            star.conformed, ["country_code"], conform=nonconforming, area_positive=not_true(F.col("area") > 0),
+            population_non_negative=not_true(F.col("population") >= 0),
+            gini_range=not_true(F.col("gini").between(0, 100))),
+        "currencies": _key_counts(star.currencies_conformed, ["currency_code"], conform=nonconforming),
+        "languages": _key_counts(star.languages_conformed, ["language_code"], conform=nonconforming),
+    }
+    parents = {table: materialize(counts, f"{table}-keys", star.made) for table, counts in parents.items()}
+    parts = []
+    for table, counts in parents.items():
+        own = [c for c in counts.columns if c not in (PRIMARY_KEYS[table], "rows", "surplus")]
+        parts.append(_report(counts, table, primary_key="surplus", **{rule: rule for rule in own}))
     for bridge, (code, dim) in BRIDGES.items():
-        b = star.table(bridge)
-        parts.append(count_key(b, ["country_code", code], bridge, "composite_key"))
-        dim_keys = (star.table(dim).select(code).where(F.col(code).isNotNull()).distinct()
-                    .withColumn("_has_code", F.lit(True)))
-        refs = b.join(country_keys, "country_code", "left").join(dim_keys, code, "left").agg(
-            F.count_if(F.col("country_code").isNotNull() & F.col("_has_country").isNull())
-            .alias("foreign_key_countries"),
-            F.count_if(F.col(code).isNotNull() & F.col("_has_code").isNull())
-            .alias(f"foreign_key_{dim}"))
-        parts.append(_rows(refs, bridge, ["foreign_key_countries", f"foreign_key_{dim}"]))
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+        links = _key_counts(star.table(bridge), ["country_code", code])
+        for table, key in (("countries", "country_code"), (dim, code)):
+            links = links.join(parents[table].select(key, F.lit(True).alias(f"in_{table}")), key, "left")
+        missing = {f"foreign_key_{table}": f"if({key} is not null and in_{table} is null, rows, 0L)"
+                   for table, key in (("countries", "country_code"), (dim, code))}
+        parts.append(_report(links, bridge, composite_key="surplus", **missing))
+    return reduce(DataFrame.unionByName, parts)
 
 
 def composite_key_groups(df: DataFrame, keys: list[str]) -> DataFrame:

@@ -27,7 +27,7 @@ neither currency nor language links), ``bad_languages`` (languages present but n
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 from functools import cached_property
 
 from pyspark.sql import DataFrame
@@ -41,7 +41,7 @@ from starmart.functions.keys import (
 from starmart.operators.conform import conform, violation_rows
 from starmart.operators.dedup import first_per_key, mark_first
 from starmart.operators.quarantine import all_reasons, diagnostics, first_reason
-from starmart.session import materialize
+from starmart.session import delete_folder, materialize
 from starmart.sources.documents import ordered_maps, with_fields
 
 # Declared column types of the star tables.
@@ -138,7 +138,7 @@ ACCEPTED_COLUMNS = ["seq", "country_code", "ccn3_digits", *TEXT_COLUMNS, "curren
 def judged_documents(classified: DataFrame) -> DataFrame:
     """One narrow row per input row: the verdict, plus the extracted fields of accepted rows.
 
-    Columns: seq, raw, is_winner, valid_key, ccn3 (compact JSON text), ccn3_digits, reject,
+    Columns: seq, raw (left out of stored copies), is_winner, valid_key, ccn3 (compact JSON text), ccn3_digits, reject,
     warnings, and for accepted rows (NULL otherwise) country_code (DECIMAL(38,0), NULL beyond 38
     digits), the eight text attributes of flatten (before conformance), ``currencies`` (ordered
     map of VARIANT, NULL unless an object) and ``languages`` (likewise, NULL also when currencies
@@ -250,12 +250,14 @@ def bridge(entries: DataFrame, code: str) -> DataFrame:
 class CountryStar:
     """All tables of one normalization run over a document table ``(seq, raw, ...)``.
 
-    With ``materialize`` the judged documents are checkpointed once and the diagnostics and every
-    table derive from that copy; without it everything stays one lazy plan.
+    With ``materialize`` the judged documents are stored once, without their raw text, and the
+    diagnostics and every table derive from that copy; without it everything stays one lazy plan,
+    which suits jobs with a single output.
     """
 
     docs: DataFrame
     materialize: bool = True
+    made: list[str] = field(default_factory=list)
 
     @cached_property
     def classified(self) -> DataFrame:
@@ -264,7 +266,7 @@ class CountryStar:
     @cached_property
     def judged(self) -> DataFrame:
         j = judged_documents(self.classified)
-        return materialize(j, "judged") if self.materialize else j
+        return materialize(j.drop("raw"), "judged", self.made) if self.materialize else j
 
     @cached_property
     def accepted(self) -> DataFrame:
@@ -272,7 +274,11 @@ class CountryStar:
 
     @cached_property
     def diagnostics(self) -> DataFrame:
-        return diagnostics(self.judged, "reject", "warnings")
+        judged = self.judged
+        if "raw" not in judged.columns:
+            noted = judged.where(_c("reject").isNotNull() | (F.size("warnings") > 0))
+            judged = noted.select("seq", "reject", "warnings").join(self.docs.select("seq", "raw"), "seq")
+        return diagnostics(judged, "reject", "warnings")
 
     @cached_property
     def conformed(self) -> DataFrame:
@@ -299,13 +305,24 @@ class CountryStar:
     def languages_raw(self) -> DataFrame:
         return language_dimension(self.language_entries)
 
+    @cached_property
+    def currencies_conformed(self) -> DataFrame:
+        """Currency dimension with enforced lengths, the code as written (``row_key``) and ``violations``."""
+        return conform(self.currencies_raw.withColumn("row_key", F.col("currency_code")), CURRENCY_TYPES,
+                       keep=["row_key"])
+
+    @cached_property
+    def languages_conformed(self) -> DataFrame:
+        return conform(self.languages_raw.withColumn("row_key", F.col("language_code")), LANGUAGE_TYPES,
+                       keep=["row_key"])
+
     @cached_property
     def currencies(self) -> DataFrame:
-        return conform(self.currencies_raw, CURRENCY_TYPES).drop("violations")
+        return self.currencies_conformed.drop("violations", "row_key")
 
     @cached_property
     def languages(self) -> DataFrame:
-        return conform(self.languages_raw, LANGUAGE_TYPES).drop("violations")
+        return self.languages_conformed.drop("violations", "row_key")
 
     @cached_property
     def countries_currencies(self) -> DataFrame:
@@ -318,6 +335,17 @@ class CountryStar:
     def table(self, name: str) -> DataFrame:
         return getattr(self, name)
 
+    def store(self) -> None:
+        """Compute each of the five tables once; all that is asked of them later reads the stored copies."""
+        for name in ("conformed", "currencies_conformed", "languages_conformed", "countries_currencies",
+                     "countries_languages"):
+            setattr(self, name, materialize(getattr(self, name), name, self.made))
+
+    def release(self) -> None:
+        """Delete the copies that this run stored; its tables can't be read afterwards."""
+        while self.made:
+            delete_folder(self.docs.sparkSession, self.made.pop())
+
     @classmethod
     def from_tables(cls, tables: dict[str, DataFrame]) -> "CountryStar":
         """A star over already stored tables (no documents behind it)."""
@@ -332,8 +360,6 @@ class CountryStar:
     @cached_property
     def conform_violations(self) -> DataFrame:
         countries = violation_rows(self.conformed, "countries", F.col("seq"))
-        cur = violation_rows(conform(self.currencies_raw.withColumn("_k", F.col("currency_code")),
-                                     CURRENCY_TYPES, keep=["_k"]), "currencies", F.col("_k"))
-        lang = violation_rows(conform(self.languages_raw.withColumn("_k", F.col("language_code")),
-                                      LANGUAGE_TYPES, keep=["_k"]), "languages", F.col("_k"))
+        cur = violation_rows(self.currencies_conformed, "currencies", F.col("row_key"))
+        lang = violation_rows(self.languages_conformed, "languages", F.col("row_key"))
         return countries.unionByName(cur).unionByName(lang)

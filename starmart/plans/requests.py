@@ -2,15 +2,14 @@
 
 A request names a region option, a sort (one of the nine visible columns, either direction, or
 none) and a page.  Joining every request to every mart row would cost requests x rows; instead
-the mart is numbered once per sort order, both over all rows and within each region, and each
-request joins exactly the numbered rows of its (scope, order, page): at most 15.
-
-All 18 orders and both scopes share one numbering pass: the mart is repeated once per order (a
-generator over a fixed list, not a join) and once more per scope (all rows, or the row's own
-region), each copy carries its sort value in a typed slot (text or number, ascending or
-descending, the other slots NULL), and one global sort over (scope, order, slot values,
-tie-breakers) numbers every copy at once.  A scope's positions start at its first global
-position, taken from a small per-(scope, order) aggregate.
+the mart is numbered once for each order that some request asks for, and each request joins
+exactly the rows of its (scope, order, page): at most 15.
+
+The mart is first numbered in tie-break order, so one number stands for all of a row's columns.
+Copies of the rows, one for each order asked for in all rows or in the row's own region, then carry
+only that number and the sort value, in a typed slot (text or number, ascending or descending, the
+other slots NULL).  One global sort numbers all copies at once, copies on pages that nobody asked
+for are dropped, and the wide columns join what is left.
 """
 
 from __future__ import annotations
@@ -51,30 +50,28 @@ def region_key(region: Column) -> Column:
     return F.when(region.isNull(), F.lit("N")).otherwise(F.concat(F.lit("v"), region))
 
 
-def numbered_orders(mart: DataFrame) -> DataFrame:
-    """Every mart row once per order and scope, with ``scope``, ``order_id``, ``page`` and
-    ``position`` (within the page)."""
-    copies = mart.select("*", F.explode(F.sequence(F.lit(0), F.lit(len(ORDERS) - 1)))
-                         .alias("order_id"))
+def shown_rows(mart: DataFrame, pages: DataFrame) -> DataFrame:
+    """The mart rows on each of the distinct ``pages`` (scope, order_id, page), with their ``position`` there."""
+    rows = positions(mart.select(*SUMMARY_COLUMNS), [F.col(t).asc_nulls_last() for t in TIE_BREAKERS], "row")
+    asked = pages.select("scope", "order_id").distinct()
+    scopes = F.explode(F.array(F.lit("A"), region_key(F.col("Region"))))
+    copies = rows.withColumn("scope", scopes).join(asked, "scope")
     oid = F.col("order_id")
-    copies = copies.select(
-        "*",
-        _slot(oid, True, False).alias("_ta"), _slot(oid, True, True).alias("_td"),
-        _slot(oid, False, False).alias("_na"), _slot(oid, False, True).alias("_nd"),
-        region_key(F.col("Region")).alias("_rk"))
-    slots = [F.col("_ta").asc_nulls_last(), F.col("_td").desc_nulls_last(),
-             F.col("_na").asc_nulls_last(), F.col("_nd").desc_nulls_last()]
-    ties = [F.col(t).asc_nulls_last() for t in TIE_BREAKERS]
-
-    both = (copies.withColumn("scope", F.lit("A"))
-            .unionByName(copies.withColumn("scope", F.col("_rk"))))
-    numbered = positions(both, [F.col("scope").asc(), F.col("order_id").asc(), *slots, *ties],
-                         "_g")
-    starts = numbered.groupBy("scope", "order_id").agg(F.min("_g").alias("_s"))
-    n = numbered.join(starts, ["scope", "order_id"]).withColumn("_p", F.col("_g") - F.col("_s"))
-    return n.select("scope", "order_id",
-                    F.floor(F.col("_p") / PAGE_SIZE).cast("int").alias("page"),
-                    (F.col("_p") % PAGE_SIZE).cast("int").alias("position"), *SUMMARY_COLUMNS)
+    narrow = copies.select(
+        "scope", "order_id", "row",
+        _slot(oid, True, False).alias("text_up"), _slot(oid, True, True).alias("text_down"),
+        _slot(oid, False, False).alias("number_up"), _slot(oid, False, True).alias("number_down"))
+    order = [F.col("scope").asc(), F.col("order_id").asc(),
+             F.col("text_up").asc_nulls_last(), F.col("text_down").desc_nulls_last(),
+             F.col("number_up").asc_nulls_last(), F.col("number_down").desc_nulls_last(), F.col("row").asc()]
+    numbered = positions(narrow, order, "place").select("scope", "order_id", "row", "place")
+    # A scope's own positions start at its first place in the global order.
+    starts = numbered.groupBy("scope", "order_id").agg(F.min("place").alias("start"))
+    place = F.col("place") - F.col("start")
+    found = numbered.join(starts, ["scope", "order_id"]).select(
+        "scope", "order_id", "row", F.floor(place / PAGE_SIZE).cast("int").alias("page"),
+        (place % PAGE_SIZE).cast("int").alias("position"))
+    return found.join(pages, ["scope", "order_id", "page"]).join(rows, "row").drop("row")
 
 
 def normalized_requests(requests: DataFrame) -> DataFrame:
@@ -93,7 +90,7 @@ def normalized_requests(requests: DataFrame) -> DataFrame:
 def browse_requests(mart: DataFrame, requests: DataFrame) -> DataFrame:
     """One row per request and shown row: request_id, position, selected, mart columns."""
     req = normalized_requests(requests).where(F.col("order_id").isNotNull())
-    shown = numbered_orders(mart)
+    shown = shown_rows(mart, req.select("scope", "order_id", "page").distinct())
     joined = req.join(shown, ["scope", "order_id", "page"])
     selected = F.coalesce(F.col("position") == F.col("selected_row"), F.lit(False))
     return joined.select("request_id", "position", selected.alias("selected"), *SUMMARY_COLUMNS)

@@ -101,15 +101,24 @@ def spread(df: DataFrame) -> DataFrame:
     return df
 
 
-def materialize(df: DataFrame, name: str = "table") -> DataFrame:
+def delete_folder(spark: SparkSession, path: str) -> None:
+    """Delete a folder that the calling job made itself, through the file system that holds it."""
+    p = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(p, True)
+
+
+def materialize(df: DataFrame, name: str = "table", made: list[str] | None = None) -> DataFrame:
     """Write ``df`` as a Parquet table in the shared checkpoint folder and read it back.
 
     Like :func:`cut_lineage` this ends the lineage and survives executor loss, but the copy is
     columnar: later scans read only the columns they use (a wide text column costs nothing to
-    the queries that do not select it), and filters on it are pushed into the scan.
+    the queries that do not select it), and filters on it are pushed into the scan.  The new folder
+    is added to ``made``, so that the caller can delete it once nothing reads it any more.
     """
     base = _shared_folder(df.sparkSession)
     import uuid
     path = f"{base.rstrip('/')}/tables/{name}-{uuid.uuid4().hex}"
+    if made is not None:
+        made.append(path)
     df.write.parquet(path)
     return df.sparkSession.read.parquet(path)
