@@ -108,8 +108,8 @@ def test_range_checks(spark, case):
                             if r["gini"] is not None and not 0 <= r["gini"] <= 100)
 
 
-def test_conform_violations(spark, case):
-    folder, m, rows, _ = case
+def _violations(m):
+    """(table, row, column, rule) of every value that its declared type refuses."""
     want = set()
     for r in model.accepted(m["classified"]):
         _, rules = model.conform_country(model.flatten(r["doc"]))
@@ -131,17 +131,38 @@ def test_conform_violations(spark, case):
         for col, text, limit in (("language_code", k, 3), ("language_name", n, 50)):
             if len(text.rstrip(" ")) > limit:
                 want.add(("languages", k, col, "length"))
-    got = {tuple(r) for r in jobs.conform_violations(spark, folder).collect()}
-    assert got == want
+    return want
+
+
+def test_conform_violations(spark, case):
+    folder, m, _, _ = case
+    assert {tuple(r) for r in jobs.conform_violations(spark, folder).collect()} == _violations(m)
+
+
+def _surplus(values):
+    return sum(n if k is None or (isinstance(k, tuple) and None in k) else n - 1
+               for k, n in _key_groups(values).items())
 
 
 def test_gate_counts(spark, case):
     folder, m, _, _ = case
-    gate = {(r.table_name, r.rule): r.violations for r in jobs.constraint_gate(spark, folder).collect()}
-    assert len(gate) == 15
-    surplus = sum(n if k is None else n - 1
-                  for k, n in _key_groups(r["country_code"] for r in m["countries"]).items())
-    assert gate[("countries", "primary_key")] == surplus
+    keys = {"countries": "country_code", "currencies": "currency_code", "languages": "language_code"}
+    refused = Counter(table for table, _ in {v[:2] for v in _violations(m)})
+    want = {}
+    for table, key in keys.items():
+        want[table, "primary_key"] = _surplus(r[key] for r in m[table])
+        want[table, "conform"] = refused[table]
+    for rule, column, fits in (("area_positive", "area", lambda v: v > 0),
+                               ("population_non_negative", "population", lambda v: v >= 0),
+                               ("gini_range", "gini", lambda v: 0 <= v <= 100)):
+        want["countries", rule] = sum(r[column] is not None and not fits(r[column]) for r in m["countries"])
+    for bridge, dim in (("countries_currencies", "currencies"), ("countries_languages", "languages")):
+        want[bridge, "composite_key"] = _surplus(m[bridge])
+        for i, table in enumerate(("countries", dim)):
+            parents = {r[keys[table]] for r in m[table]}
+            want[bridge, f"foreign_key_{table}"] = sum(
+                link[i] is not None and link[i] not in parents for link in m[bridge])
+    assert {(r.table_name, r.rule): r.violations for r in jobs.constraint_gate(spark, folder).collect()} == want
 
 
 def test_field_queries(spark, case):

@@ -6,6 +6,7 @@ import pytest
 
 from starmart import jobs, store
 from starmart.operators.dedup import first_orders
+from starmart.plans import checks
 from starmart.plans.countries import keyed_documents
 from starmart.sources.documents import read_table
 
@@ -31,6 +32,14 @@ def test_winner_pass_combines_before_the_shuffle_and_prunes_the_scan(spark, smal
     assert "ReadSchema: struct<seq:bigint,raw:string>" in plan
 
 
+def test_gate_reads_each_table_once(spark, small):
+    star = jobs.country_star(spark, small)
+    star.store()
+    plan = _plan(checks.gate_report(star))
+    # The keys of three tables, the links of two, and the two parents of each link.
+    assert plan.count("FileScan parquet") == 3 + 2 + 4
+
+
 def test_summary_aggregates_partially(spark, small):
     plan = _plan(jobs.countries_summary(spark, small))
     assert "partial_collect_set" in plan
