@@ -60,6 +60,18 @@ def test_out_of_order_batches_and_restart(spark, odd, workdir):
     assert sorted(map(repr, published["countries_summary"].collect())) == want_mart
 
 
+def test_replayed_batch_leaves_open_tables_readable(spark, workdir):
+    inc = IncrementalStar(spark, os.path.join(workdir, "replayed"))
+    # made-up document of one country
+    batch = spark.createDataFrame([("k", 1, '{"ccn3":"9","name":{"common":"Nine"}}')], "rkey STRING, seq BIGINT, raw STRING")
+    inc._winner_batch(batch, 0)
+    held = inc.published()["countries"]
+    files = held.inputFiles()
+    inc._winner_batch(batch, 0)
+    assert [r.country_name for r in held.collect()] == ["Nine"]
+    assert not set(files) & set(inc.published()["countries"].inputFiles())
+
+
 def test_late_smaller_seq_replaces_winner(spark, workdir):
     # made-up documents: the winner of key "9" arrives last
     incoming = os.path.join(workdir, "late")
