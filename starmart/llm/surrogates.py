@@ -58,9 +58,13 @@ def _passes_luhn(digits: str) -> bool:
 
 
 def surrogate(kind: str, entity: str, attempt: int, key: bytes) -> str:
-    """A made-up entity of the same kind and shape; other attempts give other ones."""
+    """A made-up entity of the same kind and shape; other attempts give other ones.
+
+    Later attempts draw from ever more values, also of other shapes, so that however many entities share a
+    short shape, each finds a free one.  Only the formats of IP addresses and social security numbers end this.
+    """
     drawn = int.from_bytes(b"".join(hmac.digest(key, f"{kind}|{entity}|{attempt}|{i}".encode(), hashlib.sha256)
-                                    for i in range(1 + len(entity) // 32)))
+                                    for i in range(1 + (len(entity) + attempt) // 32)))
 
     def draw(n: int) -> int:
         nonlocal drawn
@@ -71,17 +75,21 @@ def surrogate(kind: str, entity: str, attempt: int, key: bytes) -> str:
         script = "greek" if re.search("[α-ωά-ώ]", entity) else "cyrillic" if re.search("[а-яё]", entity) else "latin"
         syllables = SYLLABLES[script]
         names = re.split("([ -])", entity)
-        return "".join(x if x in " -" else "".join(syllables[draw(len(syllables))] for _ in range(3))
+        return "".join(x if x in " -" else "".join(syllables[draw(len(syllables))] for _ in range(3 + attempt))
                        + ENDINGS[script][kind[-1]] for x in names)
     if kind == "ip":
+        if attempt > 1:
+            return ".".join(str(draw(256)) for _ in range(4))
         low = {1: 1, 2: 10, 3: 100}
         return ".".join(str(low[len(p)] + draw({1: 9, 2: 90, 3: 155}[len(p)])) for p in entity.split("."))
     if kind == "email":
         local, _, domain = entity.rpartition("@")
         host, _, top = domain.rpartition(".")
         shaped = "".join(chr(97 + draw(26)) if c.isalpha() else str(draw(10)) if c.isdigit() else c for c in f"{local}@{host}")
-        return f"{shaped}.{top}"
-    digits = entity[0] + "".join(str(draw(10)) for _ in entity[1:])
+        return "".join(chr(97 + draw(26)) for _ in range(attempt)) + f"{shaped}.{top}"
+    digits = (entity[0] if attempt < 2 else str(1 + draw(9))) + "".join(str(draw(10)) for _ in entity[1:])
+    if kind == "phone":
+        digits += "".join(str(draw(10)) for _ in range(attempt // 8))
     if kind == "card" and _passes_luhn(entity):
         digits = next(d for d in (digits[:-1] + str(i) for i in range(10)) if _passes_luhn(d))
     return digits
@@ -91,7 +99,7 @@ def dress(mention: str, kind: str, value: str) -> str:
     """Write a surrogate in the format of a mention: its separators, or its capitals."""
     if kind in ("card", "ssn", "phone"):
         digits = iter(value)
-        return "".join(next(digits) if c.isascii() and c.isdigit() else c for c in mention)
+        return "".join(next(digits) if c.isascii() and c.isdigit() else c for c in mention) + "".join(digits)
     if mention.isupper():
         return value.upper()
     return value.title() if kind.startswith("name") else value
