@@ -1,7 +1,8 @@
 """Replacing personal data by made-up data of the same type.
 
 Email addresses, phone numbers, card numbers, social security numbers, IP addresses and names after a form of address are
-found in the text.  Each entity gets a surrogate from a keyed hash, so the same entity has the same
+found in the text.  Where a document names someone after a form of address, that name is also replaced where it stands
+alone.  Each part of a name is an entity, so full and short forms agree.  Each entity gets a surrogate from a keyed hash, so the same entity has the same
 surrogate in every document, in whatever format it is written.  A surrogate that another entity
 has, or that is itself an entity of the corpus, is drawn again, so different entities stay different.
 """
@@ -28,13 +29,33 @@ NUMBERS = [
 # Forms of address by the gender they tell, and syllables and endings of surrogate names by script.
 ADDRESS = {"m": "Mr Herr Monsieur Señor Signor Господин Κύριος", "f": "Mrs Ms Miss Frau Madame Señora Signora Госпожа Κυρία"}
 GENDER = {word: gender for gender, words in ADDRESS.items() for word in words.split()}
-NAME = re.compile(rf"\b({'|'.join(GENDER)})\.? ([^\W\d_]+(?:[ -][A-ZÀ-ÞΑ-ΩА-Я][^\W\d_]+)?)")
+PART = r"[A-ZÀ-ÞΑ-ΩА-Я][^\W\d_]+"
+NAME = re.compile(rf"\b({'|'.join(GENDER)})\.? ([^\W\d_]+(?:-{PART})*(?: {PART}(?:-{PART})*){{0,2}})")
+WORD = re.compile(r"[^\W\d_]+")
 SYLLABLES = {"latin": "ba den fi gor ha jo kel li mar no pe ros sa tin va wel".split(),
              "greek": "βα δε φι γο κα λε μα νι πα ρο σα τι".split(),
              "cyrillic": "ба ве го да зи ка ле ма но па ро са ти".split()}
 ENDINGS = {"latin": {"m": "o", "f": "a"}, "greek": {"m": "ος", "f": "α"}, "cyrillic": {"m": "ов", "f": "ова"}}
 
 
+def _names(text: str) -> list[tuple[int, int, str, str]]:
+    """Parts of names after a form of address, and their bare repeats anywhere in the text.
+
+    A repeat has a capital, as the name has; it takes the gender of the last such name before it, or else of the first.
+    """
+    found = [(m.start(2) + part.start(), m.start(2) + part.end(), f"name-{GENDER[m[1]]}", part[0].lower())
+             for m in NAME.finditer(text) for part in WORD.finditer(m[2])]
+    addressed = {start: kind for start, end, kind, _ in found if text[start].isupper() and end - start > 1}
+    kinds = {name: addressed[start] for start, _, _, name in reversed(found) if start in addressed}
+    for m in WORD.finditer(text) if kinds else ():
+        name = m[0].lower()
+        if m.start() in addressed:
+            kinds[name] = addressed[m.start()]
+        elif name in kinds and m[0][0].isupper():
+            found.append((*m.span(), kinds[name], name))
+    return found
+
+
 def entities(text: str) -> list[tuple[int, int, str, str]]:
     """Mentions that don't overlap: (start, end, kind, entity); one entity may be written in several ways."""
     found = []
@@ -44,7 +65,7 @@ def entities(text: str) -> list[tuple[int, int, str, str]]:
         for m in pattern.finditer(text):
             if kind != "ip" or all(int(part) < 256 for part in m[0].split(".")):
                 found.append((*m.span(), kind, re.sub(r"[^\d.]" if kind == "ip" else r"\D", "", m[0])))
-    found += [(*m.span(2), f"name-{GENDER[m[1]]}", m[2].lower()) for m in NAME.finditer(text)]
+    found += _names(text)
     out, end = [], 0
     for mention in sorted(found, key=lambda x: (x[0], -x[1])):
         if mention[0] >= end:
@@ -74,9 +95,7 @@ def surrogate(kind: str, entity: str, attempt: int, key: bytes) -> str:
     if kind.startswith("name"):
         script = "greek" if re.search("[α-ωά-ώ]", entity) else "cyrillic" if re.search("[а-яё]", entity) else "latin"
         syllables = SYLLABLES[script]
-        names = re.split("([ -])", entity)
-        return "".join(x if x in " -" else "".join(syllables[draw(len(syllables))] for _ in range(3 + attempt))
-                       + ENDINGS[script][kind[-1]] for x in names)
+        return "".join(syllables[draw(len(syllables))] for _ in range(3 + attempt)) + ENDINGS[script][kind[-1]]
     if kind == "ip":
         if attempt > 1:
             return ".".join(str(draw(256)) for _ in range(4))
@@ -100,7 +119,7 @@ def dress(mention: str, kind: str, value: str) -> str:
     if kind in ("card", "ssn", "phone"):
         digits = iter(value)
         return "".join(next(digits) if c.isascii() and c.isdigit() else c for c in mention) + "".join(digits)
-    if mention.isupper():
+    if mention.isupper() and len(mention) > 1:
         return value.upper()
     return value.title() if kind.startswith("name") else value
 
