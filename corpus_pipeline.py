@@ -21,7 +21,7 @@ def keep_good(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
 
 
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Delete runs of lines that an earlier document has; documents left without words go."""
+    """Delete passages that an earlier document has; documents left without words go."""
     left = repeated_lines.remove_repeated_lines(docs)
     return left.where(F.col("text").rlike(r"\S")).withColumn("n_chars", F.length("text").cast("long"))
 

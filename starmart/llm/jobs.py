@@ -65,11 +65,11 @@ def mixed_documents(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def documents_without_repeats(spark: SparkSession, folder: str) -> DataFrame:
-    """Documents without the runs of lines that an earlier one has, and the number of lines deleted."""
+    """Documents without the passages that an earlier one has, and the number of lines deleted as a whole."""
     docs = _table(spark, folder, "documents").select("doc_id", "text")
     return repeated_lines.remove_repeated_lines(docs, report="runs").select(
         "doc_id", "text", F.size("runs").alias("runs"),
-        F.expr("aggregate(runs, 0L, (n, r) -> n + r.last_line - r.first_line + 1)").alias("lines_removed"))
+        F.expr("aggregate(runs, 0L, (n, r) -> n + r.lines)").alias("lines_removed"))
 
 
 def document_shards(spark: SparkSession, folder: str) -> DataFrame:

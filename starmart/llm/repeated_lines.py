@@ -1,21 +1,25 @@
-"""Removing runs of lines that an earlier document already has, with a suffix array over line ids.
+"""Removing passages that an earlier document already has, within lines and across them.
 
-Every line is replaced by an id.  Prefix doubling then ranks the suffixes of all documents by their
-first 1, 2, 4, ... lines: the rank of 2k lines comes from the pair of ranks of the two halves, in one
-distributed sort for each doubling.  Suffixes whose beginning occurs only once drop out on the way.
-Suffixes with a common prefix of n lines form one interval of the suffix array; its members are the
-copies of that run, and all but the first are deleted.  Overlapping copies join into maximal runs.
+A passage is repeated where each of its runs of 50 words is.  Prefix doubling names the runs: the name of 2k words
+comes from the names of their halves, and equal runs have equal names.  To name and compare all of them would
+move many times the corpus, so each run first gets an anchor, the smallest name among the shorter runs in it.
+Equal runs have equal anchors, and neighbours mostly share theirs, so few anchors tell which runs can repeat.
+All copies of a run but the first are deleted; overlapping ones join into maximal passages.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window, functions as F
+from collections.abc import Callable
 
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame, functions as F
+
+from starmart.llm.text import FACTORS, hash_spans, mix, row_blocks, word_spans
 from starmart.session import materialize
 
-LINES = """filter(transform(split(text, '\\n'), (l, i) -> named_struct(
-    'line', cast(i as long), 'h', xxhash64(trim(l)), 'g', hash(trim(l)), 'words', cast(regexp_count(l, '\\\\S+') as long))),
-    x -> x.words > 0)"""
+NEWLINE = 10
+RUNS = "array<struct<first_line: long, last_line: long, lines: long, words: long>>"
 
 
 def _key():
@@ -23,93 +27,134 @@ def _key():
     return F.struct(F.col("doc_id"), F.xxhash64("text").alias("text_hash")).alias("doc")
 
 
-def suffix_ranks(lines: DataFrame, depth: int) -> list[DataFrame]:
-    """Ranks of the suffixes by their first 1, 2, 4, ... lines, up to ``depth``.
+def _doubled(x: np.ndarray, width: int, both: Callable) -> np.ndarray:
+    """A value for each run of ``width`` items, from those of two shorter runs that cover it."""
+    reach = 1
+    while reach < width:
+        step = min(reach, width - reach)
+        x = both(x[:max(0, len(x) - step)], x[step:])
+        reach += step
+    return x
 
-    ``lines`` has (doc, at, rank): the rank of each line that occurs more than once.  Each result has the same columns
-    for the suffixes whose beginning occurs more than once.
-    """
-    levels, reach = [lines.select("doc", "at", "rank")], 1
-    while 2 * reach <= depth:
-        ahead = Window.partitionBy("doc").orderBy("at").rangeBetween(reach, reach)
-        pairs = levels[-1].withColumn("next", F.max("rank").over(ahead)).where("next is not null")
-        # Ids that rise over the sorted pairs keep the order of the suffixes.
-        ranks = materialize(pairs.groupBy("rank", "next").count().where("count > 1").orderBy("rank", "next").select(
-            "rank", "next", F.monotonically_increasing_id().alias("both")), "ranks")
-        level = materialize(pairs.join(ranks, ["rank", "next"]).select("doc", "at", F.col("both").alias("rank")), "suffixes")
-        if level.isEmpty():
-            break
-        levels.append(level)
-        reach *= 2
-    return levels
-
-
-def _spans(lines: DataFrame, min_words: int) -> DataFrame:
-    """The shortest spans of repeated lines with ``min_words`` words from each first and to each last line.
-
-    Together they cover every longer span, so only these need to be looked up.
-    """
-    place = F.row_number().over(Window.partitionBy("doc").orderBy("at"))
-    run = Window.partitionBy("doc", "run")
-    sums = lines.withColumn("run", F.col("at") - place).withColumn(
-        "upto", F.sum("words").over(run.orderBy("at"))).withColumn("before", F.col("upto") - F.col("words"))
-    reached = run.orderBy("before").rangeBetween(min_words, Window.unboundedFollowing)
-    left = run.orderBy("upto").rangeBetween(Window.unboundedPreceding, -min_words)
-    sums = sums.select(
-        "doc", "at", "upto", "before", F.sum("words").over(run).alias("total"), F.min("at").over(run).alias("head"),
-        F.max("at").over(run).alias("tail"), F.min("at").over(reached).alias("next"), F.max("at").over(left).alias("last"))
-    return sums.where(f"total - before >= {min_words}").select(
-        "doc", F.col("at").alias("first"), F.coalesce(F.col("next") - 1, "tail").alias("last")).unionAll(
-        sums.where(f"upto >= {min_words}").select(
-            "doc", F.coalesce(F.col("last") + 1, "head").alias("first"), F.col("at").alias("last"))).distinct()
-
-
-def repeated_runs(docs: DataFrame, min_words: int = 50) -> DataFrame:
-    """Maximal runs of lines that occurred before: (doc, runs of (first_line, last_line, words)).
-
-    ``docs`` has (doc_id, text).  A run counts from ``min_words`` words; lines are equal apart from blanks around them,
-    and lines without words are skipped.  The first copy is that of the smallest doc_id, and within a
-    document the first that doesn't overlap.
+
+def _names(words: np.ndarray, width: int, lane: int = 0) -> np.ndarray:
+    return _doubled(words, width, lambda a, b: mix(a * FACTORS[lane] + b))
+
+
+def _anchored(data: np.ndarray, bounds: np.ndarray, width: int) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """Hashes and rows of all words, the first word of each run of ``width`` words in a row, and the run's anchor."""
+    starts, ends, row = word_spans(data, bounds)
+    words = hash_spans(data, starts, ends)
+    part = max(1, width // 3)
+    anchors = _doubled(_names(words, part), width - part + 1, np.minimum)
+    whole = np.flatnonzero(row[:len(anchors)] == row[width - 1:])
+    return words, row, whole, anchors[whole]
+
+
+def _lists(values: pa.Array, counts: list[np.ndarray]) -> pa.Array:
+    return pa.ListArray.from_arrays(pa.array(np.concatenate([[0], *counts]).cumsum().astype(np.int32)), values)
+
+
+def anchors_of(texts: pa.Array, width: int) -> pa.Array:
+    """The anchors of each text, once for each place that they have in it."""
+    values, counts = [np.zeros(0, np.uint64)], []
+    for _, data, bounds in row_blocks(texts):
+        _, row, whole, anchors = _anchored(data, bounds, width)
+        row = row[whole]
+        first = np.flatnonzero(np.concatenate([[True], (anchors[1:] != anchors[:-1]) | (row[1:] != row[:-1])])[:len(row)])
+        # One place anchors a limited number of runs; more of them have a second place.
+        places = 1 + (np.diff(np.append(first, len(row))) > width - max(1, width // 3) + 1)
+        values.append(np.repeat(anchors[first], places))
+        counts.append(np.bincount(np.repeat(row[first], places), minlength=len(bounds) - 1))
+    return _lists(pa.array(np.concatenate(values).view(np.int64)), counts)
+
+
+def runs_of(texts: pa.Array, repeated: np.ndarray, width: int) -> pa.Array:
+    """Place and name of each run of ``width`` words whose anchor is among ``repeated``."""
+    ats, names, checks, counts = [np.zeros(0, np.int64)], [np.zeros(0, np.uint64)], [np.zeros(0, np.uint64)], []
+    for _, data, bounds in row_blocks(texts):
+        words, row, whole, anchors = _anchored(data, bounds, width)
+        whole = whole[np.isin(anchors, repeated)]
+        ats.append(whole - np.searchsorted(row, row[whole]))
+        names.append(_names(words, width)[whole])
+        checks.append(_names(mix(words), width, 1)[whole])
+        counts.append(np.bincount(row[whole], minlength=len(bounds) - 1))
+    return _lists(pa.StructArray.from_arrays(
+        [pa.array(np.concatenate(ats).astype(np.int32)), pa.array(np.concatenate(names).view(np.int64)),
+         pa.array(np.concatenate(checks).view(np.int64))], ["at", "h", "g"]), counts)
+
+
+def without_runs(text: str, at: list[int], width: int) -> tuple[str, list[dict]]:
+    """``text`` without the runs of ``width`` words that start at the words ``at``, and the passages deleted.
+
+    Lines without any word left go as a whole; where a passage ends within a line, the rest of the line stays.
     """
-    lines = materialize(docs.select(_key(), F.posexplode(F.expr(LINES)).alias("at", "x")).select(
-        "doc", F.col("at").cast("long").alias("at"), "x.*"), "lines")
-    ids = materialize(lines.groupBy("h", "g").count().where("count > 1").select(
-        "h", "g", F.monotonically_increasing_id().alias("rank")), "line-ids")
-    known = materialize(lines.join(ids, ["h", "g"]).select("doc", "at", "line", "words", "rank")
-                        .dropDuplicates(["doc", "at"]), "repeated-lines")
-    levels = suffix_ranks(known, min_words)
-    ranks = levels[0].withColumn("level", F.lit(0))
-    for i, level in enumerate(levels[1:], 1):
-        ranks = ranks.unionAll(level.withColumn("level", F.lit(i)))
-    # A span of n lines is fixed by the ranks of its first and last 2^level lines, which overlap.
-    spans = _spans(known, min_words).withColumn("size", F.expr("last - first + 1")).withColumn(
-        "level", F.floor(F.log2("size") + 1e-9).cast("int"))
-    head = ranks.select("doc", "level", F.col("at").alias("first"), F.col("rank").alias("head"))
-    tail = ranks.select("doc", "level", F.col("at").alias("tail_at"), F.col("rank").alias("tail"))
-    spans = materialize(
-        spans.join(head, ["doc", "level", "first"])
-        .withColumn("tail_at", F.expr("last + 1 - shiftleft(1L, level)")).join(tail, ["doc", "level", "tail_at"])
-        .select("doc", "first", "last", "size", "head", "tail"), "spans")
-    intervals = spans.groupBy("size", "head", "tail").agg(
-        F.count("*").alias("copies"), F.min(F.struct("doc", "first")).alias("origin")).where("copies > 1")
-    later = spans.join(intervals, ["size", "head", "tail"]).where("doc <> origin.doc or first - origin.first >= size")
-    gone = later.select("doc", F.explode(F.sequence("first", "last")).alias("at")).distinct().join(known, ["doc", "at"])
-    run = F.col("at") - F.row_number().over(Window.partitionBy("doc").orderBy("at"))
-    return gone.withColumn("run", run).groupBy("doc", "run").agg(
-        F.min("line").alias("first_line"), F.max("line").alias("last_line"), F.sum("words").alias("words")).groupBy(
-        "doc").agg(F.array_sort(F.collect_list(F.struct("first_line", "last_line", "words"))).alias("runs"))
+    raw = text.encode()
+    data = np.frombuffer(raw, np.uint8)
+    starts, ends, _ = word_spans(data, np.array([0, len(data)]))
+    breaks = np.flatnonzero(data == NEWLINE)
+    line = np.searchsorted(breaks, starts)
+    at = np.unique(at)
+    new = np.flatnonzero(np.diff(at) > width) + 1
+    parts, runs, done = [], [], 0
+    for first, last in zip(at[np.append(0, new)].tolist(), (at[np.append(new - 1, len(at) - 1)] + width - 1).tolist()):
+        top, bottom = int(line[first]), int(line[last])
+        before = first > 0 and line[first - 1] == top
+        after = last + 1 < len(line) and line[last + 1] == bottom
+        begin = ends[first - 1] if before else breaks[top - 1] + 1 if top else 0
+        if after:
+            end = starts[last + 1]
+        else:
+            end = breaks[bottom] + (not before) if bottom < len(breaks) else len(raw)
+        parts += [raw[done:begin], (b" " if top == bottom else b"\n") if before and after else b""]
+        done = end
+        runs.append({"first_line": top, "last_line": bottom, "lines": max(0, bottom - top + 1 - before - after),
+                     "words": last - first + 1})
+    left = b"".join(parts) + raw[done:]
+    if not before and not after and bottom == len(breaks):
+        left = left.removesuffix(b"\n")
+    return left.decode(), runs
+
+
+def _repeats(docs: DataFrame, width: int) -> DataFrame:
+    """The runs of ``width`` words that occurred before: (doc, at), at being the numbers of their first words."""
+    @F.arrow_udf("array<long>")
+    def anchors(texts: pa.Array) -> pa.Array:
+        return anchors_of(texts, width)
+
+    @F.arrow_udf("array<struct<at: int, h: long, g: long>>")
+    def runs(texts: pa.Array, repeated: pa.Array) -> pa.Array:
+        return runs_of(texts, np.unique(repeated.flatten().to_numpy(zero_copy_only=False)).view(np.uint64), width)
+
+    texts = docs.select(_key(), "text")
+    places = materialize(texts.select("doc", F.explode(anchors("text")).alias("anchor")), "anchors")
+    common = places.groupBy("anchor").count().where("count > 1").select("anchor")
+    repeated = places.join(common, "anchor").groupBy("doc").agg(F.collect_set("anchor").alias("repeated"))
+    found = materialize(texts.join(repeated.hint("shuffle_hash"), "doc").select(
+        "doc", F.explode(runs("text", "repeated")).alias("x")).select("doc", "x.*"), "runs")
+    origins = found.groupBy("h", "g").agg(F.count("*").alias("copies"), F.min(F.struct("doc", "at")).alias("origin")).where("copies > 1")
+    return found.join(origins, ["h", "g"]).where(f"doc <> origin.doc or at - origin.at >= {width}").groupBy("doc").agg(
+        F.collect_set("at").alias("at"))
 
 
 def remove_repeated_lines(docs: DataFrame, min_words: int = 50, report: str | None = None) -> DataFrame:
-    """``docs`` without the runs of lines that an earlier document, or the same before, already has.
+    """``docs`` without the passages that an earlier document, or the same before, already has.
 
-    All columns stay as they are but text.  ``report`` names a column to add, with the removed runs.
-    Null texts stay null; a document whose lines are all copies keeps an empty text.
+    ``docs`` has (doc_id, text).  A passage counts from ``min_words`` words, wherever in a line it begins or ends; white
+    space makes no difference.  The first copy is that of the smallest doc_id, and within a document the first
+    that doesn't overlap.  All columns stay as they are but text.  ``report`` names a column to add, with the
+    removed passages: first and last line, lines gone as a whole, words.  Null texts stay null; a document whose
+    lines are all copies keeps an empty text.
     """
-    runs = repeated_runs(docs, min_words).hint("shuffle_hash")
-    whole = docs.select(_key(), F.struct("*").alias("row")).join(runs, "doc", "left")
-    kept = F.expr("""array_join(filter(split(row.text, '\\n'),
-        (l, i) -> not exists(runs, r -> i between r.first_line and r.last_line)), '\\n')""")
-    text = F.when(F.col("runs").isNull(), F.col("row.text")).otherwise(kept)
-    columns = [text.alias(c) if c == "text" else F.col("row").getField(c).alias(c) for c in docs.columns]
-    return whole.select(*columns, *([F.coalesce("runs", F.expr("array()")).alias(report)] if report else []))
+    @F.arrow_udf(f"struct<text: string, runs: {RUNS}>")
+    def edited(texts: pa.Array, at: pa.Array) -> pa.Array:
+        rows = [without_runs(t.as_py(), a.as_py(), min_words) if a.is_valid else (t.as_py(), []) for t, a in zip(texts, at)]
+        run = pa.struct([(name, pa.int64()) for name in ("first_line", "last_line", "lines", "words")])
+        return pa.StructArray.from_arrays([pa.array([t for t, _ in rows], pa.string()),
+                                           pa.array([r for _, r in rows], pa.list_(run))], ["text", "runs"])
+
+    whole = docs.select(_key(), F.struct("*").alias("row")).join(_repeats(docs, min_words).hint("shuffle_hash"), "doc", "left")
+    whole = whole.select("row", edited("row.text", "at").alias("edited"))
+    columns = [F.col("edited.text").alias(c) if c == "text" else F.col("row").getField(c).alias(c)
+               for c in docs.columns]
+    return whole.select(*columns, *([F.col("edited.runs").alias(report)] if report else []))
