@@ -9,6 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, Window, functions as F
 
+from starmart.operators.browse import positions
 from starmart.session import materialize
 
 BINS = 1024
@@ -17,10 +18,10 @@ STEPS = 1 << 30
 NUMBERED = 10_000
 
 
-def _ordinal(column: str) -> Column:
-    """Strings as numbers in the order of their first seven bytes, nulls last."""
-    code = F.conv(F.rpad(F.hex(F.substring(F.col(column).cast("binary"), 1, 7)), 14, "0"), 16, 10)
-    return F.coalesce(code.cast("double"), F.lit(float(1 << 57)))
+def _with_rank(rows: DataFrame, column: str) -> DataFrame:
+    """``rows`` with the place of each value of ``column`` among its distinct values, nulls last, instead of the value."""
+    places = positions(rows.select(F.col(column).alias("value")).distinct(), [F.col("value").asc_nulls_last()], "place")
+    return rows.join(places, F.col(column).eqNullSafe(F.col("value"))).drop("value", column).withColumnRenamed("place", column)
 
 
 def _pick(values: list, at: str) -> Column:
@@ -74,8 +75,12 @@ def shard(docs: DataFrame, shards: int | None = None, target_bytes: int | None =
     raw = docs.select(
         F.col("doc_id").cast("long").alias("doc_id"), (F.octet_length(text) + 16).cast("long").alias("size"),
         F.crc32(text.cast("binary")).alias("text_crc32"),
-        F.xxhash64(text).alias("text_hash"), F.array(*[_ordinal(d) for d in dimensions]).alias("own"))
+        F.xxhash64(text).alias("text_hash"), *[F.col(d).alias(f"own{i}") for i, d in enumerate(dimensions)])
     raw = materialize(raw, "sizes")
+    own = [f"own{i}" for i in range(len(dimensions))]
+    for column in own:
+        raw = _with_rank(raw, column)
+    raw = raw.withColumn("own", F.array(*[F.col(c).cast("double") for c in own])).drop(*own)
     # Copies of a text share the metadata of one of them, so that splits rarely part them.
     shared = raw.groupBy("text_hash", "size").agg(F.min("own").alias("own"))
     raw = materialize(raw.drop("own").join(shared, ["text_hash", "size"]).select(
