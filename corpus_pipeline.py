@@ -11,7 +11,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from starmart.llm import jobs, mixing, near_duplicates, packing, quality, repeated_lines
-from starmart.session import checkpoint_dir
+from starmart.session import checkpoint_dir, materialize
 
 
 def keep_good(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
@@ -27,10 +27,18 @@ def drop_repeated_lines(spark: SparkSession, docs: DataFrame, folder: str) -> Da
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Keep the document of smallest doc_id of each group of near-duplicates."""
-    groups = near_duplicates.near_duplicates(docs)
-    copies = groups.where("doc_id <> component_id").select("doc_id").distinct()
-    return docs.join(copies.hint("shuffle_hash"), "doc_id", "left_anti").select(*docs.columns)
+    """Keep one row of each group of near-duplicates: that of the smallest doc_id, and of the smallest text hash in it.
+
+    Rows are told apart by themselves, not by doc_id: repeated rows and copies without doc_id go too, and another text
+    that shares its doc_id with a copy stays.  A row without doc_id stays only if its whole group has none.
+    """
+    rows = materialize(docs.withColumn("_row", F.monotonically_increasing_id()), "rows")
+    groups = near_duplicates.near_duplicates(rows.select(F.col("_row").alias("doc_id"), "text")).select(
+        F.col("doc_id").alias("_row"), "component_id")
+    order = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", F.xxhash64("text").alias("text_hash"), "_row")
+    kept = rows.select("_row", order.alias("order")).join(groups, "_row").groupBy("component_id").agg(
+        F.min("order").alias("first")).select("first._row")
+    return rows.join(kept.hint("shuffle_hash"), "_row", "left_semi").select(*docs.columns)
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
