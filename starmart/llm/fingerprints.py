@@ -3,7 +3,7 @@
 A fingerprint is a sum of one vector for each paragraph (line), so the order of paragraphs doesn't
 matter, and adding or deleting a paragraph adds or subtracts its vector.  The first lanes sum a
 cryptographic hash of the paragraph modulo 2^64: equal sums mean equal multisets of paragraphs.
-The other lanes sum signs of the paragraph's word triples modulo 2^16; from them two fingerprints
+The other lanes sum signs of the paragraph's word triples modulo 2^32; from them two fingerprints
 tell how much wording their texts share.
 """
 
@@ -22,9 +22,9 @@ EXACT_BYTES, NEWLINE = 8 * EXACT_LANES, 10
 
 
 def lanes(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """The exact (uint64) and the likeness (int16) lanes of each text; a null is an empty text."""
+    """The exact (uint64) and the likeness (int32) lanes of each text; a null is an empty text."""
     exact = np.zeros((len(column), EXACT_LANES), np.uint64)
-    like = np.zeros((len(column), LIKE_LANES), np.int16)
+    like = np.zeros((len(column), LIKE_LANES), np.int32)
     for first, data, bounds in row_blocks(column):
         n_rows = len(bounds) - 1
         breaks = np.flatnonzero(data == NEWLINE)
@@ -42,13 +42,13 @@ def lanes(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         lane = np.repeat(row, np.diff(at)) * LIKE_LANES + (hashed & np.uint64(LIKE_LANES - 1)).astype(np.int64)
         sign = 1.0 - 2.0 * (hashed >> np.uint64(63)).astype(float)
         sums = np.bincount(lane, sign, n_rows * LIKE_LANES).astype(np.int64)
-        like[first:first + n_rows] = sums.reshape(-1, LIKE_LANES).astype(np.int16)
+        like[first:first + n_rows] = sums.reshape(-1, LIKE_LANES).astype(np.int32)
     return exact, like
 
 
 def pack_lanes(exact: np.ndarray, like: np.ndarray) -> list[bytes]:
     """Fingerprints as bytes, little-endian, exact lanes first."""
-    both = np.concatenate([exact.astype("<u8").view(np.uint8), like.astype("<i2").view(np.uint8)], axis=1)
+    both = np.concatenate([exact.astype("<u8").view(np.uint8), like.astype("<i4").view(np.uint8)], axis=1)
     return [row.tobytes() for row in both]
 
 
@@ -56,7 +56,7 @@ def unpack_lanes(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The lanes of fingerprints that hold no null."""
     both = np.frombuffer(b"".join(column.to_pylist()), np.uint8).reshape(len(column), -1)
     return (np.ascontiguousarray(both[:, :EXACT_BYTES]).view("<u8"),
-            np.ascontiguousarray(both[:, EXACT_BYTES:]).view("<i2"))
+            np.ascontiguousarray(both[:, EXACT_BYTES:]).view("<i4"))
 
 
 def fingerprint(text: Column) -> Column:
