@@ -9,8 +9,8 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from starmart.llm import (credentials, mixing, near_duplicates, neighbors, packing, quality, repeated_lines, sharding,
-                          surrogates)
+from starmart.llm import (credentials, fill_in_middle, lexical_search, mixing, near_duplicates, near_vectors, neighbors,
+                          packing, quality, repeated_lines, sharding, surrogates)
 
 # From this score on a text counts as good.
 GOOD = 0.3
@@ -95,3 +95,22 @@ def near_duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Near-duplicate groups over 4-word shingles: (doc_id, n_shingles, component_id, kept)."""
     return near_duplicates.near_duplicates(_table(spark, folder, "documents"), width=4).withColumn(
         "kept", F.coalesce(F.col("doc_id") == F.col("component_id"), F.lit(False)))
+
+
+def near_duplicate_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """Near-duplicate groups of vectors with equal labels: (vec_id, n_links, component_id, kept)."""
+    return near_vectors.near_duplicates(_table(spark, folder, "embeddings"), 0.98).withColumn(
+        "kept", F.coalesce(F.col("vec_id") == F.col("component_id"), F.lit(False)))
+
+
+def middle_filling_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document as a fill-in-the-middle text, told by the digests of the new text and of the one rebuilt from it."""
+    fim = fill_in_middle.fill_in_middle(_table(spark, folder, "documents").select("doc_id", "text"), seed=7).select("doc_id", "fim.*")
+    rebuilt = fill_in_middle.restored(F.col("output"), F.col("form"))
+    return fim.select("doc_id", "n", "form", "prefix_chars", "middle_chars", F.sha2("output", 256).alias("output_sha256"),
+                      F.sha2(rebuilt, 256).alias("restored_sha256"))
+
+
+def documents_for_items(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten best documents for each benchmark item: (item_id, rank, doc_id, score)."""
+    return lexical_search.search(_table(spark, folder, "documents"), _table(spark, folder, "benchmark"), 10)
