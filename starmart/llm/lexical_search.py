@@ -3,8 +3,9 @@
 A document is a vector with one integer for each term of the items searched for, and its score for an item is an inner
 product.  Documents that share their heaviest terms are brought together and form subtrees of balls: a centre, and a
 radius that holds all vectors below.  No document in a ball scores more than the inner product with its centre plus the
-radius times the item's length, so each item visits the most promising balls first and stops once no ball can beat what
-it has.  Scores are then computed in whole numbers, so the result is exact.
+radius times the item's length.  Sparse vectors lie far apart in terms that an item doesn't have, so a ball also has a
+radius along each term, which bounds the same score by the item's own terms.  Each item visits the most promising balls
+first and stops once no ball can beat what it has.  Scores are then computed in whole numbers, so the result is exact.
 """
 
 from __future__ import annotations
@@ -28,7 +29,7 @@ BLOCK_TERMS = 50_000
 # Documents that give every item a first limit.
 SAMPLE = 20_000
 # Vector entries in a subtree, and documents in a leaf.
-TREE_ENTRIES, LEAF = 400_000, 64
+TREE_ENTRIES, LEAF = 400_000, 32
 RESULT = "item int, doc_id long, score long"
 
 
@@ -82,12 +83,13 @@ class Vectors:
 
 
 class BallTree:
-    """Balls over documents: ``centres``, ``radii``, and for each ball its two halves or the vectors of a leaf."""
+    """Balls over documents: ``centres``, ``radii``, radii along each term, and the two halves or the vectors below."""
 
     def __init__(self, vectors: Vectors, width: int):
-        self.width, self.centres, self.radii, self.below = width, [], [], []
+        self.width, self.centres, self.radii, self.along, self.below = width, [], [], [], []
         self._grow(vectors)
-        self.centres, self.radii = np.array(self.centres), np.array(self.radii)
+        # One row for each term, so that an item reads only its own.
+        self.centres, self.along, self.radii = np.array(self.centres).T.copy(), np.array(self.along).T.copy(), np.array(self.radii)
 
     def _grow(self, own: Vectors) -> int:
         values = own.values.astype(float)
@@ -99,6 +101,10 @@ class BallTree:
         node = len(self.radii)
         self.centres.append(centre)
         self.radii.append(radius)
+        # Items have no negative terms, so only what lies above the centre counts.
+        top = np.zeros(self.width)
+        np.maximum.at(top, own.terms, values)
+        self.along.append(top - centre)
         self.below.append(own)
         if len(own.ids) > LEAF:
             one = own.dense(int(away.argmax()), self.width)
@@ -111,7 +117,7 @@ class BallTree:
     def best(self, terms: np.ndarray, counts: np.ndarray, found: list[tuple[int, int]], limit: int, k: int) -> list[tuple[int, int]]:
         """The ``k`` best (-score, doc_id) of ``found`` and the documents here that reach ``limit``, best first."""
         length = math.sqrt(float(counts @ counts))
-        bounds = (self.centres[:, terms] @ counts + length * self.radii) * (1 + 1e-9)
+        bounds = (counts @ self.centres[terms] + np.minimum(length * self.radii, counts @ self.along[terms])) * (1 + 1e-9)
         wanted = None
         queue = [(-bounds[0], 0)]
         while queue and -queue[0][0] >= limit:
