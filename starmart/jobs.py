@@ -499,6 +499,21 @@ def refresh_restart(spark, folder):
     return refresh(spark, docs, root)
 
 
+# --- history -----------------------------------------------------------------------------------
+
+def refresh_backfill(spark, folder):
+    """Replay every refresh of the past, each on the documents fetched for it, and report what readers saw."""
+    from starmart.plans.backfill import replay
+    return replay(spark, spread(read_table(spark, folder, "country_docs")), _root(spark, "backfill"))
+
+
+def country_history(spark, folder):
+    """Every version of each country's attributes over all refreshes, with the time it held."""
+    from starmart.plans import backfill
+    docs = spread(read_table(spark, folder, "country_docs"))
+    return backfill.country_history(backfill.runs_of(docs, store=False))
+
+
 # --- streaming -------------------------------------------------------------------------------
 
 def _incremental(spark: SparkSession, folder: str):

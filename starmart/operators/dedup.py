@@ -10,6 +10,8 @@ falls back to a shuffle join otherwise.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -19,22 +21,23 @@ from starmart.session import cut_lineage
 BROADCAST_MAX_ROWS = 2_000_000
 
 
-def first_orders(df: DataFrame, key: str, order: str) -> DataFrame:
-    """One row per ``key`` (the NULL key included): the smallest ``order`` among its rows.
+def first_orders(df: DataFrame, key: str, order: str, scope: Sequence[str] = ()) -> DataFrame:
+    """One row per ``key`` (the NULL key included) and scope: the smallest ``order`` among its rows.
 
     The NULL group is not filtered here: a filter on a computed key would be pushed below the
     projection that computes it and repeat that work; callers ignore the NULL-key winner instead.
     """
-    return df.groupBy(key).agg(F.min(order).alias(order)).select(order)
+    return df.groupBy(*scope, key).agg(F.min(order).alias(order)).select(order)
 
 
 def mark_first(df: DataFrame, key: str, order: str, flag: str = "is_first",
-               broadcast_max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
+               broadcast_max_rows: int = BROADCAST_MAX_ROWS, scope: Sequence[str] = ()) -> DataFrame:
     """Add boolean ``flag``: true on the row with the smallest ``order`` of each ``key``.
 
-    Rows whose key is NULL take no part and get false.  ``order`` must be unique.
+    Rows whose key is NULL take no part and get false.  ``order`` must be unique.  Rows that differ in a
+    ``scope`` column don't compete.
     """
-    winners = cut_lineage(first_orders(df, key, order))
+    winners = cut_lineage(first_orders(df, key, order, scope))
     right = winners.withColumn(flag, F.lit(True))
     if winners.count() <= broadcast_max_rows:
         right = F.broadcast(right)
@@ -42,13 +45,13 @@ def mark_first(df: DataFrame, key: str, order: str, flag: str = "is_first",
             .withColumn(flag, F.coalesce(F.col(flag), F.lit(False)) & F.col(key).isNotNull()))
 
 
-def first_per_key(df: DataFrame, key: str, order: str, values: list[str]) -> DataFrame:
-    """One row per ``key`` with the ``values`` of its row of smallest ``order``.
+def first_per_key(df: DataFrame, key: str, order: str, values: list[str], scope: Sequence[str] = ()) -> DataFrame:
+    """One row per ``key`` and scope with the ``values`` of its row of smallest ``order``.
 
     All values come from that one row, NULLs included (a later row never fills a NULL).
     ``min_by`` aggregates partially before the shuffle, so hot keys do not pile up in one task.
     """
     packed = F.struct(*[F.col(v) for v in values])
-    return (df.groupBy(key)
+    return (df.groupBy(*scope, key)
             .agg(F.min_by(packed, F.col(order)).alias("_first"))
-            .select(key, *[F.col(f"_first.{v}").alias(v) for v in values]))
+            .select(*scope, key, *[F.col(f"_first.{v}").alias(v) for v in values]))

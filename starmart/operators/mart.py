@@ -18,16 +18,16 @@ LIST_SEPARATOR = ", "
 NOT_AVAILABLE = "N/A"
 
 
-def resolve(bridge: DataFrame, dim: DataFrame, code: str, name: str) -> DataFrame:
+def resolve(bridge: DataFrame, dim: DataFrame, code: str, name: str, scope: Sequence[str] = ()) -> DataFrame:
     """Bridge rows with the dimension's ``name`` attached (NULL for an unknown code)."""
-    return bridge.join(dim.select(code, name), code, "left")
+    return bridge.join(dim.select(*scope, code, name), [*scope, code], "left")
 
 
 def label_sets(bridge: DataFrame, dim: DataFrame, key: str, code: str, name: str,
-               alias: str) -> DataFrame:
-    """One row per non-NULL ``key``: the set of distinct non-NULL names over its links."""
-    named = resolve(bridge.where(F.col(key).isNotNull()), dim, code, name)
-    return named.groupBy(key).agg(F.collect_set(name).alias(alias))
+               alias: str, scope: Sequence[str] = ()) -> DataFrame:
+    """One row per non-NULL ``key`` and scope: the set of distinct non-NULL names over its links."""
+    named = resolve(bridge.where(F.col(key).isNotNull()), dim, code, name, scope)
+    return named.groupBy(*scope, key).agg(F.collect_set(name).alias(alias))
 
 
 def sorted_list(names: Column) -> Column:
@@ -40,7 +40,7 @@ def with_default(text: Column, default: str = NOT_AVAILABLE) -> Column:
     return F.coalesce(text, F.lit(default))
 
 
-def attach_sets(fact: DataFrame, key: str, sets: Sequence[DataFrame]) -> DataFrame:
+def attach_sets(fact: DataFrame, key: str | list[str], sets: Sequence[DataFrame]) -> DataFrame:
     """Left-join each per-key set table to the fact."""
     out = fact
     for s in sets:

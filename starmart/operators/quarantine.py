@@ -33,20 +33,20 @@ def all_reasons(rules: Sequence[Rule]) -> Column:
 
 
 def diagnostics(df: DataFrame, reject: str, warnings: str, seq: str = "seq",
-                raw: str = "raw") -> DataFrame:
+                raw: str = "raw", scope: Sequence[str] = ()) -> DataFrame:
     """One row per rejection and per warning of a classified table, in a single pass.
 
     ``reject`` holds the reject reason (NULL when kept); ``warnings`` an array of warning reasons
-    that applies only to kept rows.
+    that applies only to kept rows.  The ``scope`` columns come first in the result.
     """
     items = F.when(F.col(reject).isNotNull(),
                    F.array(F.struct(F.lit("reject").alias("severity"),
                                     F.col(reject).alias("reason")))) \
         .otherwise(F.transform(F.col(warnings), lambda w: F.struct(
             F.lit("warn").alias("severity"), w.alias("reason"))))
-    return (df.select(F.col(seq).alias("seq"), F.col(raw).alias("raw"),
+    return (df.select(*scope, F.col(seq).alias("seq"), F.col(raw).alias("raw"),
                       F.explode(items).alias("_d"))
-            .select("seq", F.col("_d.severity").alias("severity"),
+            .select(*scope, "seq", F.col("_d.severity").alias("severity"),
                     F.col("_d.reason").alias("reason"), "raw"))
 
 

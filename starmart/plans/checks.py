@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
@@ -119,13 +120,13 @@ def cascade_counts(before: dict[str, DataFrame], after: dict[str, DataFrame]) ->
     return out
 
 
-def _key_counts(df: DataFrame, keys: list[str], **rules: Column) -> DataFrame:
-    """One row per key: its ``rows``, how many of them break each rule, and ``surplus``.
+def _key_counts(df: DataFrame, keys: list[str], scope: Sequence[str] = (), **rules: Column) -> DataFrame:
+    """One row per key and scope: its ``rows``, how many of them break each rule, and ``surplus``.
 
     ``surplus`` counts the violations of the key itself: every row of an incomplete key, and the
     rows beyond the first of a complete one.
     """
-    grouped = df.groupBy(*keys).agg(
+    grouped = df.groupBy(*scope, *keys).agg(
         F.count(F.lit(1)).alias("rows"), *[F.count_if(broken).alias(rule) for rule, broken in rules.items()])
     complete = F.lit(True)
     for key in keys:
@@ -133,41 +134,44 @@ def _key_counts(df: DataFrame, keys: list[str], **rules: Column) -> DataFrame:
     return grouped.withColumn("surplus", F.col("rows") - complete.cast("int"))
 
 
-def _report(counts: DataFrame, table: str, **rules: str) -> DataFrame:
-    """(table_name, rule, violations) with the sum of a column of ``counts`` for each rule."""
+def _report(counts: DataFrame, table: str, scope: Sequence[str], **rules: str) -> DataFrame:
+    """(table_name, rule, violations), after the scope, with the sum of a column of ``counts`` for each rule."""
     pairs = ", ".join(f"'{rule}', coalesce(sum({column}), 0L)" for rule, column in rules.items())
-    totals = counts.agg(F.expr(f"map({pairs})").alias("totals"))
-    return totals.select(F.explode("totals").alias("rule", "violations")).select(
-        F.lit(table).alias("table_name"), "rule", "violations")
+    totals = counts.groupBy(*scope).agg(F.expr(f"map({pairs})").alias("totals"))
+    return totals.select(*scope, F.explode("totals").alias("rule", "violations")).select(
+        *scope, F.lit(table).alias("table_name"), "rule", "violations")
 
 
 def gate_report(star: CountryStar) -> DataFrame:
     """Fifteen (table_name, rule, violations) rows; the gate passes when all are zero.
 
     Each table is read once and reduced to one row per key, which is stored.  These counts give the
-    rules of the table's own rows, and they are the parents that links are looked up in.
+    rules of the table's own rows, and they are the parents that links are looked up in.  A star over several
+    snapshots gives these rows for each snapshot, without those of tables that are empty there.
     """
+    scope = star.scope
     nonconforming = F.size("violations") > 0
     parents = {
         "countries": _key_counts(
-            star.conformed, ["country_code"], conform=nonconforming, area_positive=not_true(F.col("area") > 0),
+            star.conformed, ["country_code"], scope, conform=nonconforming, area_positive=not_true(F.col("area") > 0),
             population_non_negative=not_true(F.col("population") >= 0),
             gini_range=not_true(F.col("gini").between(0, 100))),
-        "currencies": _key_counts(star.currencies_conformed, ["currency_code"], conform=nonconforming),
-        "languages": _key_counts(star.languages_conformed, ["language_code"], conform=nonconforming),
+        "currencies": _key_counts(star.currencies_conformed, ["currency_code"], scope, conform=nonconforming),
+        "languages": _key_counts(star.languages_conformed, ["language_code"], scope, conform=nonconforming),
     }
     parents = {table: materialize(counts, f"{table}-keys", star.made) for table, counts in parents.items()}
     parts = []
     for table, counts in parents.items():
-        own = [c for c in counts.columns if c not in (PRIMARY_KEYS[table], "rows", "surplus")]
-        parts.append(_report(counts, table, primary_key="surplus", **{rule: rule for rule in own}))
+        own = [c for c in counts.columns if c not in (*scope, PRIMARY_KEYS[table], "rows", "surplus")]
+        parts.append(_report(counts, table, scope, primary_key="surplus", **{rule: rule for rule in own}))
     for bridge, (code, dim) in BRIDGES.items():
-        links = _key_counts(star.table(bridge), ["country_code", code])
+        links = _key_counts(star.table(bridge), ["country_code", code], scope)
         for table, key in (("countries", "country_code"), (dim, code)):
-            links = links.join(parents[table].select(key, F.lit(True).alias(f"in_{table}")), key, "left")
+            known = parents[table].select(*scope, key, F.lit(True).alias(f"in_{table}"))
+            links = links.join(known, [*scope, key], "left")
         missing = {f"foreign_key_{table}": f"if({key} is not null and in_{table} is null, rows, 0L)"
                    for table, key in (("countries", "country_code"), (dim, code))}
-        parts.append(_report(links, bridge, composite_key="surplus", **missing))
+        parts.append(_report(links, bridge, scope, composite_key="surplus", **missing))
     return reduce(DataFrame.unionByName, parts)
 
 

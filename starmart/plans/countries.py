@@ -27,6 +27,7 @@ neither currency nor language links), ``bad_languages`` (languages present but n
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import dataclass, field
 from functools import cached_property
 
@@ -122,24 +123,24 @@ def judge(p: DataFrame) -> DataFrame:
                     all_reasons(warnings).alias("warnings"))
 
 
-def classify(docs: DataFrame) -> DataFrame:
-    """Parse and judge every input row (lazy).
+def classify(docs: DataFrame, scope: Sequence[str] = ()) -> DataFrame:
+    """Parse and judge every input row (lazy), each ``scope`` on its own.
 
     Adds the parsed fields (see :func:`starmart.sources.documents.with_fields`), ``rkey``,
     ``is_winner`` (first document of its key), ``valid_key``, ``reject`` and ``warnings``.
     The winner aggregate reads only the key, so Catalyst prunes that pass to the ccn3 field.
     """
-    return judge(mark_first(keyed_documents(docs), "rkey", "seq", "is_winner"))
+    return judge(mark_first(keyed_documents(docs), "rkey", "seq", "is_winner", scope=scope))
 
 
 ACCEPTED_COLUMNS = ["seq", "country_code", "ccn3_digits", *TEXT_COLUMNS, "currencies", "languages"]
 
 
-def judged_documents(classified: DataFrame) -> DataFrame:
+def judged_documents(classified: DataFrame, scope: Sequence[str] = ()) -> DataFrame:
     """One narrow row per input row: the verdict, plus the extracted fields of accepted rows.
 
-    Columns: seq, raw (left out of stored copies), is_winner, valid_key, ccn3 (compact JSON text), ccn3_digits, reject,
-    warnings, and for accepted rows (NULL otherwise) country_code (DECIMAL(38,0), NULL beyond 38
+    Columns: the scope, seq, raw (only of documents with a reject reason or a warning), is_winner, valid_key, ccn3
+    (compact JSON text), ccn3_digits, reject, warnings, and for accepted rows (NULL otherwise) country_code (DECIMAL(38,0), NULL beyond 38
     digits), the eight text attributes of flatten (before conformance), ``currencies`` (ordered
     map of VARIANT, NULL unless an object) and ``languages`` (likewise, NULL also when currencies
     is unusable).  Diagnostics and the star tables both derive from this one table, so a refresh
@@ -157,8 +158,9 @@ def judged_documents(classified: DataFrame) -> DataFrame:
     def acc(col):
         return F.when(ok, col)
 
+    noted = ~ok | (F.size("warnings") > 0)
     return step.select(
-        "seq", "raw", "is_winner", "valid_key",
+        *scope, "seq", F.when(noted, _c("raw")).alias("raw"), "is_winner", "valid_key",
         key_text(_c("f_ccn3")).alias("ccn3"),
         digits.alias("ccn3_digits"),
         "reject", "warnings",
@@ -185,9 +187,9 @@ def dedup_winners(judged: DataFrame) -> DataFrame:
     return judged.where(_c("is_winner")).select("seq", "ccn3")
 
 
-def accepted_documents(judged: DataFrame) -> DataFrame:
+def accepted_documents(judged: DataFrame, scope: Sequence[str] = ()) -> DataFrame:
     """The accepted rows of :func:`judged_documents` with the fields the star tables need."""
-    return judged.where(_c("reject").isNull()).select(*ACCEPTED_COLUMNS)
+    return judged.where(_c("reject").isNull()).select(*scope, *ACCEPTED_COLUMNS)
 
 
 def flatten(accepted: DataFrame) -> DataFrame:
@@ -195,54 +197,54 @@ def flatten(accepted: DataFrame) -> DataFrame:
     return accepted.select("seq", "country_code", *TEXT_COLUMNS)
 
 
-def conform_countries(accepted: DataFrame) -> DataFrame:
-    """Countries coerced to their declared types; keeps ``seq`` and ``violations``."""
-    prepared = accepted.select("seq", F.col("ccn3_digits").alias("country_code"), *TEXT_COLUMNS)
-    return conform(prepared, COUNTRY_TYPES, keep=["seq"])
+def conform_countries(accepted: DataFrame, scope: Sequence[str] = ()) -> DataFrame:
+    """Countries coerced to their declared types; keeps the scope, ``seq`` and ``violations``."""
+    prepared = accepted.select(*scope, "seq", F.col("ccn3_digits").alias("country_code"), *TEXT_COLUMNS)
+    return conform(prepared, COUNTRY_TYPES, keep=[*scope, "seq"])
 
 
-def unnest(accepted: DataFrame, column: str, code: str) -> DataFrame:
-    """One row per entry of an ordered map column: seq, country_code, pos, code, value."""
+def unnest(accepted: DataFrame, column: str, code: str, scope: Sequence[str] = ()) -> DataFrame:
+    """One row per entry of an ordered map column: the scope, seq, country_code, pos, code, value."""
     return accepted.select(
-        "seq", "country_code", F.posexplode(column).alias("pos", code, "value"))
+        *scope, "seq", "country_code", F.posexplode(column).alias("pos", code, "value"))
 
 
-def currency_entries(accepted: DataFrame) -> DataFrame:
+def currency_entries(accepted: DataFrame, scope: Sequence[str] = ()) -> DataFrame:
     """Currency entries with ``accepted`` (value is an object), name and symbol as text."""
-    e = unnest(accepted, "currencies", "currency_code")
+    e = unnest(accepted, "currencies", "currency_code", scope)
     return e.select(
-        "seq", "country_code", "pos", "currency_code",
+        *scope, "seq", "country_code", "pos", "currency_code",
         compact_json(F.col("value")).alias("entry"),
         (json_kind(F.col("value")) == OBJECT).alias("accepted"),
         scalar_text(F.variant_get(F.col("value"), "$.name", "variant")).alias("currency_name"),
         scalar_text(F.variant_get(F.col("value"), "$.symbol", "variant")).alias("currency_symbol"))
 
 
-def language_entries(accepted: DataFrame) -> DataFrame:
+def language_entries(accepted: DataFrame, scope: Sequence[str] = ()) -> DataFrame:
     """Language entries with ``accepted`` (value is a string) and the name."""
-    e = unnest(accepted, "languages", "language_code")
+    e = unnest(accepted, "languages", "language_code", scope)
     is_str = json_kind(F.col("value")) == STRING
     return e.select(
-        "seq", "country_code", "pos", "language_code",
+        *scope, "seq", "country_code", "pos", "language_code",
         compact_json(F.col("value")).alias("entry"),
         is_str.alias("accepted"),
         F.when(is_str, F.try_variant_get(F.col("value"), "$", "string")).alias("language_name"))
 
 
-def currency_dimension(entries: DataFrame) -> DataFrame:
+def currency_dimension(entries: DataFrame, scope: Sequence[str] = ()) -> DataFrame:
     """One row per currency code; the accepted entry of smallest seq fixes name and symbol."""
     return first_per_key(entries.where("accepted"), "currency_code", "seq",
-                         ["currency_name", "currency_symbol"])
+                         ["currency_name", "currency_symbol"], scope)
 
 
-def language_dimension(entries: DataFrame) -> DataFrame:
+def language_dimension(entries: DataFrame, scope: Sequence[str] = ()) -> DataFrame:
     """One row per language code; the accepted entry of smallest seq fixes the name."""
-    return first_per_key(entries.where("accepted"), "language_code", "seq", ["language_name"])
+    return first_per_key(entries.where("accepted"), "language_code", "seq", ["language_name"], scope)
 
 
-def bridge(entries: DataFrame, code: str) -> DataFrame:
-    """One link per accepted entry: (country_code INT, code)."""
-    return entries.where("accepted").select(to_int_code(F.col("country_code")).alias("country_code"),
+def bridge(entries: DataFrame, code: str, scope: Sequence[str] = ()) -> DataFrame:
+    """One link per accepted entry: the scope, country_code INT, code."""
+    return entries.where("accepted").select(*scope, to_int_code(F.col("country_code")).alias("country_code"),
                                             code)
 
 
@@ -250,71 +252,70 @@ def bridge(entries: DataFrame, code: str) -> DataFrame:
 class CountryStar:
     """All tables of one normalization run over a document table ``(seq, raw, ...)``.
 
-    With ``materialize`` the judged documents are stored once, without their raw text, and the
-    diagnostics and every table derive from that copy; without it everything stays one lazy plan,
-    which suits jobs with a single output.
+    With ``materialize`` the judged documents are stored once, and the diagnostics and every table derive from
+    that copy; without it everything stays one lazy plan, which suits jobs with a single output.
+
+    ``scope`` names columns of ``docs`` that tell independent snapshots apart.  Each snapshot is then normalized as
+    if it were alone, all in the same jobs, and every table begins with these columns.
     """
 
     docs: DataFrame
     materialize: bool = True
     made: list[str] = field(default_factory=list)
+    scope: tuple[str, ...] = ()
 
     @cached_property
     def classified(self) -> DataFrame:
-        return classify(self.docs)
+        return classify(self.docs, self.scope)
 
     @cached_property
     def judged(self) -> DataFrame:
-        j = judged_documents(self.classified)
-        return materialize(j.drop("raw"), "judged", self.made) if self.materialize else j
+        j = judged_documents(self.classified, self.scope)
+        return materialize(j, "judged", self.made) if self.materialize else j
 
     @cached_property
     def accepted(self) -> DataFrame:
-        return accepted_documents(self.judged)
+        return accepted_documents(self.judged, self.scope)
 
     @cached_property
     def diagnostics(self) -> DataFrame:
-        judged = self.judged
-        if "raw" not in judged.columns:
-            noted = judged.where(_c("reject").isNotNull() | (F.size("warnings") > 0))
-            judged = noted.select("seq", "reject", "warnings").join(self.docs.select("seq", "raw"), "seq")
-        return diagnostics(judged, "reject", "warnings")
+        return diagnostics(self.judged, "reject", "warnings", scope=self.scope)
 
     @cached_property
     def conformed(self) -> DataFrame:
-        return conform_countries(self.accepted)
+        return conform_countries(self.accepted, self.scope)
 
     @cached_property
     def countries(self) -> DataFrame:
-        return self.conformed.select(*COUNTRY_COLUMNS)
+        return self.conformed.select(*self.scope, *COUNTRY_COLUMNS)
 
     @cached_property
     def currency_entries(self) -> DataFrame:
-        return currency_entries(self.accepted)
+        return currency_entries(self.accepted, self.scope)
 
     @cached_property
     def language_entries(self) -> DataFrame:
-        return language_entries(self.accepted)
+        return language_entries(self.accepted, self.scope)
 
     @cached_property
     def currencies_raw(self) -> DataFrame:
         """Currency dimension before lengths are enforced."""
-        return currency_dimension(self.currency_entries)
+        return currency_dimension(self.currency_entries, self.scope)
 
     @cached_property
     def languages_raw(self) -> DataFrame:
-        return language_dimension(self.language_entries)
+        return language_dimension(self.language_entries, self.scope)
 
     @cached_property
     def currencies_conformed(self) -> DataFrame:
         """Currency dimension with enforced lengths, the code as written (``row_key``) and ``violations``."""
         return conform(self.currencies_raw.withColumn("row_key", F.col("currency_code")), CURRENCY_TYPES,
-                       keep=["row_key"])
+                       keep=[*self.scope, "row_key"])
 
     @cached_property
     def languages_conformed(self) -> DataFrame:
         return conform(self.languages_raw.withColumn("row_key", F.col("language_code")), LANGUAGE_TYPES,
-                       keep=["row_key"])
+                       keep=[*self.scope, "row_key"])
 
     @cached_property
     def currencies(self) -> DataFrame:
@@ -326,11 +327,11 @@ class CountryStar:
 
     @cached_property
     def countries_currencies(self) -> DataFrame:
-        return bridge(self.currency_entries, "currency_code")
+        return bridge(self.currency_entries, "currency_code", self.scope)
 
     @cached_property
     def countries_languages(self) -> DataFrame:
-        return bridge(self.language_entries, "language_code")
+        return bridge(self.language_entries, "language_code", self.scope)
 
     def table(self, name: str) -> DataFrame:
         return getattr(self, name)

@@ -45,20 +45,20 @@ def labelled(col, name: str, label: str):
 
 
 def name_sets(star: CountryStar) -> tuple[DataFrame, DataFrame]:
-    """Per country code, the sets of known currency names and language names."""
+    """Per country code (of each snapshot), the sets of known currency names and language names."""
     cur = label_sets(star.countries_currencies, star.currencies, "country_code", "currency_code",
-                     "currency_name", "currency_names")
+                     "currency_name", "currency_names", star.scope)
     lang = label_sets(star.countries_languages, star.languages, "country_code", "language_code",
-                      "language_name", "language_names")
+                      "language_name", "language_names", star.scope)
     return cur, lang
 
 
 def countries_summary(star: CountryStar) -> DataFrame:
     """The mart: grouped attributes with their Currencies and Languages lists."""
     cur, lang = name_sets(star)
-    facts = attach_sets(star.countries, "country_code", [cur, lang])
-    grouped = group_lists(facts, ATTRIBUTES, ["currency_names", "language_names"])
-    cols = []
+    facts = attach_sets(star.countries, [*star.scope, "country_code"], [cur, lang])
+    grouped = group_lists(facts, [*star.scope, *ATTRIBUTES], ["currency_names", "language_names"])
+    cols = [F.col(c) for c in star.scope]
     for source, name, label in DISPLAY:
         value = F.col(source)
         if source == "capital":

@@ -169,9 +169,10 @@ def test_refresh_from_responses(spark, odd):
     assert {r.published for r in report} == {clean}
 
 
-def test_stored_documents_leave_out_their_text_and_are_deleted(spark, small):
+def test_stored_documents_keep_only_noted_texts_and_are_deleted(spark, small):
     star = jobs.country_star(spark, small)
-    assert "raw" not in star.judged.columns
+    noted = "(reject is not null or size(warnings) > 0)"
+    assert star.judged.where(f"{noted} <> (raw is not null)").isEmpty()
     star.store()
     folders = list(star.made)
     path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path
