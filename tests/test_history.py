@@ -7,7 +7,7 @@ from datetime import datetime, timedelta
 import pyarrow.parquet as pq
 import pytest
 
-from starmart import jobs, store
+from starmart import jobs
 from starmart.plans import backfill
 from starmart.plans.countries import STAR_TABLES
 from starmart.plans.refresh import full_refresh
@@ -104,7 +104,8 @@ def test_refused_run_leaves_the_others_and_readers(spark, workdir, three_runs):
     other = os.path.join(workdir, "spans")
     halves = [docs.where(f"fetched_at {side} timestamp_ntz'2026-03-01 12:00:00'") for side in ("<", ">=")]
     assert sorted(tuple(r) for half in halves for r in backfill.replay(spark, half, other).collect()) == report
-    assert store.current_version(spark, other) == store.current_version(spark, root)
+    for name, df in backfill.tables_as_of(spark, other).items():
+        assert sorted(df.collect(), key=str) == sorted(backfill.tables_as_of(spark, root)[name].collect(), key=str)
 
 
 def test_replay_of_nothing(spark, workdir):
