@@ -514,6 +514,38 @@ def country_history(spark, folder):
     return backfill.country_history(backfill.runs_of(docs, store=False))
 
 
+def same_country(spark, folder):
+    """Country codes that stand for one country, grouped under the smallest."""
+    from starmart.plans import entities
+    return entities.same_country(country_star(spark, folder, materialize=False))
+
+
+def currency_language_reach(spark, folder):
+    """Countries and people that each currency and each language reaches, by region and overall."""
+    from starmart.plans import entities
+    return entities.currency_language_reach(country_star(spark, folder))
+
+
+# --- watching the endpoints ----------------------------------------------------------------------
+
+def late_documents(spark, folder):
+    """Documents more than a day behind what their endpoint had already delivered."""
+    from starmart.plans import watch
+    return watch.late_documents(read_table(spark, folder, "country_docs"))
+
+
+def field_profile(spark, folder):
+    """The fields and JSON types that each endpoint delivers, with counts and times."""
+    from starmart.plans import watch
+    return watch.field_profile(spread(read_table(spark, folder, "country_docs")), read_table(spark, folder, "endpoints"))
+
+
+def source_conflicts(spark, folder):
+    """Country attributes for which the enabled endpoints currently give different values."""
+    from starmart.plans import watch
+    return watch.source_conflicts(spread(read_table(spark, folder, "country_docs")), read_table(spark, folder, "endpoints"))
+
+
 # --- streaming -------------------------------------------------------------------------------
 
 def _incremental(spark: SparkSession, folder: str):
