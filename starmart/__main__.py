@@ -1,7 +1,7 @@
 """Command line: ``python -m starmart refresh --tables DIR --root DIR``.
 
-Runs one full refresh of ``DIR/country_docs.parquet`` (or, with ``--from-responses``, of each
-enabled endpoint's latest usable stored response) into the versioned store at ``--root`` and
+Runs one full refresh of ``DIR/country_docs.parquet`` (or, with ``--from-endpoints``, of what the enabled endpoints of
+``DIR/endpoints.parquet`` deliver now, or, with ``--from-responses``, of their latest usable stored responses) into the versioned store at ``--root`` and
 prints the report.  A failed run is retried once after five minutes by default, which is the
 intended scheduling policy; a scheduler can call this command every twelve hours.  Missed runs
 are not replayed: each run refreshes from the snapshot it finds.
@@ -20,15 +20,17 @@ def main(argv: list[str] | None = None) -> int:
     r = sub.add_parser("refresh", help="rebuild, validate and publish the star schema")
     r.add_argument("--tables", required=True, help="folder with <table>.parquet inputs")
     r.add_argument("--root", required=True, help="versioned output folder")
-    r.add_argument("--from-responses", action="store_true",
-                   help="use stored endpoint responses instead of country_docs")
+    source = r.add_mutually_exclusive_group()
+    source.add_argument("--from-endpoints", action="store_true", help="fetch the enabled endpoints instead of country_docs")
+    source.add_argument("--from-responses", action="store_true",
+                        help="use stored endpoint responses instead of country_docs")
     r.add_argument("--retries", type=int, default=1)
     r.add_argument("--retry-delay", type=float, default=300.0, help="seconds between attempts")
     r.add_argument("--master", default=None)
     args = parser.parse_args(argv)
 
-    from starmart.plans.refresh import full_refresh
-    from starmart.session import build_session, spread
+    from starmart.plans.refresh import fetch_refresh, full_refresh
+    from starmart.session import build_session, materialize, spread
     from starmart.sources import responses
     from starmart.sources.documents import read_table
 
@@ -36,13 +38,15 @@ def main(argv: list[str] | None = None) -> int:
     attempt = 0
     while True:
         try:
-            if args.from_responses:
+            if args.from_endpoints:
+                report = fetch_refresh(spark, read_table(spark, args.tables, "endpoints"), args.root)
+            elif args.from_responses:
                 docs = responses.current_snapshot(
                     read_table(spark, args.tables, "api_responses"),
                     read_table(spark, args.tables, "endpoints")).select("seq", "raw")
+                report = full_refresh(spark, spread(materialize(docs, "snapshot")), args.root)
             else:
-                docs = read_table(spark, args.tables, "country_docs")
-            report = full_refresh(spark, spread(docs), args.root)
+                report = full_refresh(spark, spread(read_table(spark, args.tables, "country_docs")), args.root)
             report.show(truncate=False)
             published = all(row.published for row in report.collect())
             return 0 if published else 2

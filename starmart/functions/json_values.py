@@ -21,6 +21,8 @@ MISSING, NULL, OBJECT, ARRAY, STRING, NUMBER, BOOLEAN = (
 
 # Texts up to this length always fit a VARIANT.
 VARIANT_BYTES = 64 << 20
+# Options of from_json that keep to the JSON standard.
+STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
 # Leading word of schema_of_variant -> kind; every other word is a numeric type.
 _KIND_BY_HEAD = {"OBJECT": OBJECT, "ARRAY": ARRAY, "STRING": STRING, "BOOLEAN": BOOLEAN,
@@ -39,17 +41,29 @@ def strict_json(text: Column) -> Column:
     escapes, but stops after the first complete value.  So the text is parsed as the first of two
     array elements, the other being its hash: any text after the value moves or hides the hash.
 
-    A VARIANT holds at most 128 MiB.  A longer text that doesn't parse stops the job with an error,
-    because it may well be valid.
+    A VARIANT holds at most 128 MiB, so a longer value gives NULL; :func:`strict_elements` also reads longer arrays.
     """
     mark = F.xxhash64(text)
     pair = F.try_parse_json(F.concat(F.lit("["), text, F.lit(","), mark.cast("string"), F.lit("]")))
-    value = F.transform(F.array(pair), lambda v: F.when(
+    return F.transform(F.array(pair), lambda v: F.when(
         F.try_variant_get(v, "$[1]", "bigint") == mark, F.variant_get(v, "$[0]", "variant")))[0]
-    too_long = F.concat(F.lit("a JSON text is too long to parse, bytes: "), F.octet_length(text).cast("string"),
-                        F.lit(", beginning: "), F.substring(text, 1, 80))
-    return F.when(F.octet_length(text) <= VARIANT_BYTES, value).otherwise(
-        F.coalesce(value, F.when(text.isNotNull(), F.raise_error(too_long).cast("variant"))))
+
+
+def element_values(text: Column) -> Column:
+    """The elements of a strict JSON array, each a VARIANT of its own, or NULL.
+
+    Text after the array is caught as in :func:`strict_json`, by a hash that must still be the last element.
+    """
+    mark = F.xxhash64(text).cast("string")
+    whole = F.from_json(F.concat(F.lit("["), text, F.lit(","), mark, F.lit("]")), "array<string>", STRICT)
+    ends = (F.size(whole) == 2) & (F.element_at(whole, -1) == mark)
+    return F.when(text.rlike(r"\A[ \t\n\r]*\[") & ends, F.from_json(text, "array<variant>", STRICT))
+
+
+def strict_elements(text: Column, value: Column) -> Column:
+    """The elements of a strict JSON array of any length, or NULL; ``value`` is the text's :func:`strict_json`."""
+    long = F.when(value.isNull() & (F.octet_length(text) > VARIANT_BYTES), element_values(text))
+    return F.coalesce(F.try_variant_get(value, "$", "array<variant>"), long)
 
 
 def field(v: Column, name: str) -> Column:

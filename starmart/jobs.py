@@ -19,7 +19,7 @@ from starmart.functions.json_values import (
 from starmart.operators.quarantine import reason_counts
 from starmart.plans import checks, dashboard, requests, summary
 from starmart.plans.countries import CountryStar, STAR_TABLES, flatten
-from starmart.session import spread
+from starmart.session import delete_folder, materialize, spread
 from starmart.sources.documents import parse_documents, project_fields, read_table, with_fields
 from starmart.sources import responses as resp
 
@@ -482,9 +482,13 @@ def endpoint_refresh(spark, folder):
     root = _root(spark, "endpoint-refresh")
     responses = read_table(spark, folder, "api_responses")
     endpoints = read_table(spark, folder, "endpoints")
-    resp.response_check(responses).write.mode("overwrite").parquet(f"{root}/response_check")
-    snapshot = resp.current_snapshot(responses, endpoints).select("seq", "raw")
-    return refresh(spark, spread(snapshot), root)
+    resp.response_check(responses, keep=("requested_at",)).write.parquet(f"{root}/response_check")
+    checked = spark.read.parquet(f"{root}/response_check")
+    made = []
+    snapshot = materialize(resp.current_snapshot(responses, endpoints, checked).select("seq", "raw"), "snapshot", made)
+    report = refresh(spark, spread(snapshot), root)
+    delete_folder(spark, made[0])
+    return report
 
 
 def refresh_restart(spark, folder):

@@ -137,3 +137,30 @@ def test_command_line_refresh(spark, workdir):
     root = os.path.join(workdir, "cli")
     assert main(["refresh", "--tables", tables, "--root", root, "--retries", "0"]) == 0
     assert store.current_version(spark, root) is not None
+
+
+def test_fetched_refresh_publishes_all_endpoints_or_nothing(spark, workdir):
+    from starmart.__main__ import main
+    from starmart.plans.refresh import fetch_refresh
+    root, urls = os.path.join(workdir, "f"), []
+    for i, body in enumerate((f"[{CLEAN[0]},{CLEAN[1]}]", f" [{CLEAN[2]}]\n", f"[{CLEAN[2]}", '{"wrapped": []}')):  # the last two made up as unusable
+        urls.append(f"file://{workdir}/{i}.json")
+        with open(f"{workdir}/{i}.json", "w") as f:
+            f.write(body)
+
+    def endpoints(*chosen):
+        return spark.createDataFrame([(i, urls[i] if i < 4 else f"{urls[0]}.gone", 10) for i in chosen],
+                                     "endpoint_id BIGINT, url STRING, timeout_s INT")
+    first = _report(fetch_refresh(spark, endpoints(1, 0), root))
+    assert first == _report(full_refresh(spark, _docs(spark, CLEAN), os.path.join(workdir, "g")))
+    version = store.current_version(spark, root)
+    for broken in (2, 3, 4):
+        with pytest.raises(Exception, match="endpoint"):
+            fetch_refresh(spark, endpoints(0, broken), root)
+        assert store.current_version(spark, root) == version
+    assert _report(fetch_refresh(spark, endpoints(), root))["countries"] == (0, 0, False)
+
+    tables = os.path.join(workdir, "tables")
+    endpoints(0, 4).selectExpr("*", "endpoint_id = 0 as enabled").write.parquet(os.path.join(tables, "endpoints.parquet"))
+    assert main(["refresh", "--tables", tables, "--root", root, "--retries", "0", "--from-endpoints"]) == 0
+    assert published_tables(spark, root)["countries"].count() == 2

@@ -60,8 +60,8 @@ def test_endpoint_fetch_offline(spark, workdir):
     endpoints = spark.createDataFrame(
         [(1, f"file://{good}", 10, True), (2, "file:///nonexistent/none.json", 10, False)],
         "endpoint_id BIGINT, url STRING, timeout_s INT, enabled BOOLEAN")
-    docs = fetched_documents(fetch_endpoints(spark, endpoints)).collect()
-    assert sorted((r.endpoint_id, r.pos) for r in docs) == [(1, 0), (1, 1)]
+    docs = fetched_documents(spark, endpoints).collect()
+    assert sorted((r.endpoint_id, r.pos, r.seq) for r in docs) == [(1, 0, 0), (1, 1, 1)]
     broken = endpoints.where("endpoint_id = 2").withColumn("enabled", endpoints.enabled | True)
     with pytest.raises(Exception):
         fetch_endpoints(spark, broken).collect()

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from starmart import jobs, store
 from starmart.functions import json_values
+from starmart.sources import responses
 
 
 def test_text_after_a_value_is_rejected(spark):
@@ -18,12 +19,23 @@ def test_text_after_a_value_is_rejected(spark):
     assert all(got[t] for t in good) and not any(got[t] for t in bad)
 
 
-def test_texts_too_long_to_parse_stop_the_job(spark, monkeypatch):
+def test_elements_of_long_arrays_follow_the_same_rules(spark):
+    # Deliberately corrupted texts, made up for the test.
+    texts = ['[{"a":1},2,"x",null]', " [ ]\n", "[[1],[2]]", '[{"a":1}', '[{"a":1},', "[1] [2]", "[1],[2]", "[1]]", "[01]", "[NaN]", "['a']",
+             '[{"a":1,"a":2}]', '[{"a":tru}]', '{"a":[1]}', "1", "", "[1,]", '["a\nb"]', None]
+    rows = spark.createDataFrame([(t,) for t in texts], "t string")
+    short = F.to_json(F.try_variant_get(json_values.strict_json(F.col("t")), "$", "array<variant>"))
+    long = F.to_json(json_values.element_values(F.col("t")))
+    assert [r.long for r in rows.select(long.alias("long")).collect()] == [r.short for r in rows.select(short.alias("short")).collect()]
+
+
+def test_a_long_body_cut_short_is_malformed(spark, monkeypatch):
+    # Made-up bodies, long by a limit lowered for the test.
     monkeypatch.setattr(json_values, "VARIANT_BYTES", 10)
-    rows = spark.createDataFrame([('{"key": "a longer text"}',)], "t string")
-    assert rows.select(json_values.strict_json(F.col("t")).isNotNull()).first()[0]
-    with pytest.raises(Exception, match="too long to parse"):
-        spark.createDataFrame([('{"key": "a longer text"',)], "t string").select(json_values.strict_json(F.col("t"))).collect()
+    rows = [(1, 1, 200, '[{"ccn3":"001"},{"ccn3":"002"}]'), (2, 1, 200, '[{"ccn3":"001"},{"ccn3":"002"'), (3, 1, 200, '{"data":[{"ccn3":"001"}]}')]
+    checked = responses.response_check(spark.createDataFrame(rows, "response_id BIGINT, endpoint_id BIGINT, status INT, body STRING"))
+    assert {r.response_id: (r.outcome, r.documents) for r in checked.collect()} == {
+        1: ("ok", 2), 2: ("malformed", None), 3: ("not_array", None)}
 
 
 def test_first_pages_can_be_written(spark, small, workdir):
