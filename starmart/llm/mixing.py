@@ -4,11 +4,14 @@ A source's target gives all its documents the same expected number of copies.  T
 copy are rounded in pairs: one document takes from the other as many words as make either whole, in
 a random direction that keeps both expectations.  The words of the pair stay the same, so a source
 comes within one document of its target.  Groups of documents are rounded side by side, and what
-each leaves over meets in further groups, up to the last of the source.
+each leaves over meets in further groups, up to the last of the source.  Documents that are large for
+the target are settled first, and smaller ones then fill what these leave of it.
 """
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, Window, functions as F
 
 from starmart.session import materialize
@@ -16,6 +19,8 @@ from starmart.session import materialize
 WORDS = r"[^\x20\x09-\x0D]+"
 # Documents rounded one after another in one group of the tree.
 GROUP = 32
+# Documents above these shares of their source's target are settled before smaller ones.
+LARGE = (0.1, 0.01)
 ITEM = "struct<low: double, doc_id: bigint, size: bigint, rows: bigint, base: bigint, w: double, f: double>"
 DONE = "struct<doc_id: bigint, size: bigint, rows: bigint, copies: bigint>"
 
@@ -86,19 +91,45 @@ def mix(docs: DataFrame, weights: list[float] = (5, 2, 1), most: float = 3, seed
         F.coalesce(F.regexp_count("text", F.lit(WORDS)), F.lit(0)).cast("long").alias("size"))
         .groupBy("doc_id", "source", "size").agg(F.count("*").alias("rows")), "sizes")
     targets = materialize(source_targets(units, list(weights), most).withColumnRenamed("source", "of"), "targets")
-    wanted = F.when(F.col("source_size") > 0, F.col("target") / F.col("source_size")).otherwise(F.lit(0.0))
+    words = F.col("size") * F.col("rows")
+    band = sum((words <= share * F.col("target")).cast("int") for share in LARGE)
+    items = materialize(units.join(targets, F.col("source").eqNullSafe(F.col("of"))).withColumn("band", band).select(
+        "source", "doc_id", "size", "rows", "band"), "items")
+    settled = []
+    for i in range(len(LARGE) + 1):
+        left = targets
+        if settled:
+            # What the larger documents leave of the target, and the words of the others to fill it with.
+            taken = reduce(DataFrame.unionByName, settled).groupBy(F.col("source").alias("by")).agg(
+                F.sum(words * F.col("copies")).alias("taken"), F.sum(words).alias("words"))
+            left = targets.join(taken, F.col("of").eqNullSafe(F.col("by")), "left").select(
+                "of", (F.col("target") - F.coalesce("taken", F.lit(0))).alias("target"),
+                (F.col("source_size") - F.coalesce("words", F.lit(0))).alias("source_size"))
+        wanted = F.coalesce(F.try_divide("target", "source_size"), F.lit(0.0))
+        left = left.select("of", F.greatest(F.lit(0.0), F.least(wanted, F.lit(float(most)))).alias("wanted"))
+        settled.append(_rounded(items.where(F.col("band") == i).join(left, F.col("source").eqNullSafe(F.col("of"))), seed + i))
+    return reduce(DataFrame.unionByName, settled).join(targets, F.col("source").eqNullSafe(F.col("of"))).select(
+        "doc_id", "size", "source", "rows", "source_size", "target", "copies")
+
+
+def _rounded(units: DataFrame, seed: int) -> DataFrame:
+    """Whole numbers of copies for (source, doc_id, size, rows, wanted): (source, doc_id, size, rows, copies).
+
+    Each is ``wanted`` rounded up or down, and the words that a source takes stay the same but for one document.
+    """
     base = F.floor(F.col("wanted") + 1e-9)
-    items = units.join(targets, F.col("source").eqNullSafe(F.col("of"))).withColumn("wanted", wanted).select(
-        "source", "doc_id", "size", "rows", "documents", base.alias("base"), (F.col("size") * F.col("rows")).cast("double").alias("w"),
-        F.greatest(F.lit(0.0), F.col("wanted") - base).alias("f"))
+    items = units.select("source", "doc_id", "size", "rows", base.alias("base"), (F.col("size") * F.col("rows")).cast("double").alias("w"),
+                         F.greatest(F.lit(0.0), F.col("wanted") - base).alias("f"))
     open_item = (F.col("w") > 0) & (F.col("f") > 1e-9)
     results = [items.where(~open_item).select("source", "doc_id", "size", "rows", F.col("base").alias("copies"))]
+    # One row for each source.
+    counts = materialize(items.where(open_item).groupBy(F.col("source").alias("of")).agg(F.count("*").alias("documents")), "counts")
     spot = F.pmod(F.xxhash64("doc_id", "size", F.lit(seed)), F.ceil(F.col("documents") / GROUP))
     # Large documents come first in a group, while there are others to make up for them.
     fields = ["low", "doc_id", "size", "rows", "base", "w", "f"]
-    layer = items.where(open_item).withColumn("spot", spot).withColumn("low", -F.col("w")).select(
-        "source", "spot", F.struct(*fields).alias("item"))
-    groups = (targets.agg(F.max("documents")).first()[0] or 0) // GROUP + 1
+    layer = items.where(open_item).join(counts, F.col("source").eqNullSafe(F.col("of"))).withColumn("spot", spot).withColumn(
+        "low", -F.col("w")).select("source", "spot", F.struct(*fields).alias("item"))
+    groups = (counts.agg(F.max("documents")).first()[0] or 0) // GROUP + 1
     depth = 0
     while True:
         rounded = materialize(
@@ -112,11 +143,7 @@ def mix(docs: DataFrame, weights: list[float] = (5, 2, 1), most: float = 3, seed
         groups = -(-groups // GROUP)
     results.append(layer.select("source", "item.doc_id", "item.size", "item.rows", (
         F.col("item.base") + (F.col("item.f") >= 0.5).cast("long")).alias("copies")))
-    out = results[0]
-    for more in results[1:]:
-        out = out.unionByName(more)
-    return out.join(targets, F.col("source").eqNullSafe(F.col("of"))).select(
-        "doc_id", "size", "source", "rows", "source_size", "target", "copies")
+    return materialize(reduce(DataFrame.unionByName, results), "copies")
 
 
 def take_mix(docs: DataFrame, weights: list[float] = (5, 2, 1), most: float = 3, seed: int = 0) -> DataFrame:
