@@ -16,6 +16,8 @@ BINS = 1024
 STEPS = 1 << 30
 # Rows that one task numbers at most, on average.
 NUMBERED = 10_000
+# Copies of a text stay in one shard up to this share of its bytes.
+TOGETHER = 0.5
 
 
 def _with_rank(rows: DataFrame, column: str) -> DataFrame:
@@ -68,8 +70,8 @@ def shard(docs: DataFrame, shards: int | None = None, target_bytes: int | None =
     ``docs`` has (doc_id, text) and the string columns ``dimensions``; the length is a dimension too.  The
     number of shards is given, or follows from the bytes that each should reach.  A document's size is its
     text's UTF-8 bytes and 16 more; a null text has none.  Slots number the rows of a shard from 0
-    without gaps.  Equal texts come into one shard, unless a split has to fall among them.  An
-    empty table gives no rows.
+    without gaps.  Equal texts come into one shard, unless all copies together would take more than half of it.
+    An empty table gives no rows.
     """
     text = F.coalesce(F.col("text"), F.lit(""))
     raw = docs.select(
@@ -81,18 +83,20 @@ def shard(docs: DataFrame, shards: int | None = None, target_bytes: int | None =
     for column in own:
         raw = _with_rank(raw, column)
     raw = raw.withColumn("own", F.array(*[F.col(c).cast("double") for c in own])).drop(*own)
-    # Copies of a text share the metadata of one of them, so that splits rarely part them.
-    shared = raw.groupBy("text_hash", "size").agg(F.min("own").alias("own"))
+    total = raw.agg(F.sum("size")).first()[0] or 0
+    if shards is None:
+        shards = max(1, -(-total // target_bytes))
+    # Copies of a text share the metadata of one of them, so that no split parts them, unless they are too many.
+    shared = raw.groupBy("text_hash", "size").agg(
+        F.min("own").alias("own"), (F.sum("size") > TOGETHER * total / shards).alias("many"))
     raw = materialize(raw.drop("own").join(shared, ["text_hash", "size"]).select(
         "doc_id", "size", "text_crc32", F.concat("own", F.array(F.log2(F.col("size").cast("double")))).alias("values"),
-        # Rows with equal values are told apart by text, then by id.
+        # Rows with equal values are told apart by text, and many copies by id.
         (F.pmod("text_hash", F.lit(1 << 18)) * (1 << 14)
-         + F.pmod(F.xxhash64("doc_id"), F.lit(1 << 14))).alias("tie")), "metadata")
+         + F.when(F.col("many"), F.pmod(F.xxhash64("doc_id"), F.lit(1 << 14))).otherwise(0)).alias("tie")), "metadata")
     n = len(dimensions) + 1
     one = [f(F.col("values")[i]).alias(f"{name}{i}") for i in range(n) for name, f in (("low", F.min), ("high", F.max))]
-    whole = raw.agg(F.sum("size").alias("bytes"), F.count("*").alias("rows"), *one).first()
-    if shards is None:
-        shards = max(1, -(-(whole.bytes or 0) // target_bytes))
+    whole = raw.agg(F.count("*").alias("rows"), *one).first()
 
     def key(i: int) -> Column:
         span = (whole[f"high{i}"] or 0) - (whole[f"low{i}"] or 0)
