@@ -3,7 +3,9 @@
 A passage is repeated where each of its runs of 50 words is.  Prefix doubling names the runs: the name of 2k words
 comes from the names of their halves, and equal runs have equal names.  To name and compare all of them would
 move many times the corpus, so each run first gets an anchor, the smallest name among the shorter runs in it.
-Equal runs have equal anchors, and neighbours mostly share theirs, so few anchors tell which runs can repeat.
+Equal runs have equal anchors, and neighbours mostly share theirs.  Such neighbours form a stretch, one for some
+twenty words.  Where all stretches of an anchor are equal, as inside copies, they are compared as a whole; only the
+runs of the others, at the edges of passages, are named and compared one by one.
 All copies of a run but the first are deleted; overlapping ones join into maximal passages.
 """
 
@@ -16,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, functions as F
 
 from starmart.llm.text import FACTORS, hash_spans, mix, row_blocks, word_spans
-from starmart.session import materialize
+from starmart.session import delete_folder, materialize
 
 NEWLINE = 10
 RUNS = "array<struct<first_line: long, last_line: long, lines: long, words: long>>"
@@ -55,18 +57,28 @@ def _lists(values: pa.Array, counts: list[np.ndarray]) -> pa.Array:
     return pa.ListArray.from_arrays(pa.array(np.concatenate([[0], *counts]).cumsum().astype(np.int32)), values)
 
 
-def anchors_of(texts: pa.Array, width: int) -> pa.Array:
-    """The anchors of each text, once for each place that they have in it."""
-    values, counts = [np.zeros(0, np.uint64)], []
+def stretches_of(texts: pa.Array, width: int) -> pa.Array:
+    """The stretches of each text: anchor, number of the first word, number of runs, and a hash of all their words."""
+    found, counts = [[np.zeros(0, t)] for t in (np.uint64, np.int64, np.int64, np.uint64)], []
     for _, data, bounds in row_blocks(texts):
-        _, row, whole, anchors = _anchored(data, bounds, width)
-        row = row[whole]
-        first = np.flatnonzero(np.concatenate([[True], (anchors[1:] != anchors[:-1]) | (row[1:] != row[:-1])])[:len(row)])
-        # One place anchors a limited number of runs; more of them have a second place.
-        places = 1 + (np.diff(np.append(first, len(row))) > width - max(1, width // 3) + 1)
-        values.append(np.repeat(anchors[first], places))
-        counts.append(np.bincount(np.repeat(row[first], places), minlength=len(bounds) - 1))
-    return _lists(pa.array(np.concatenate(values).view(np.int64)), counts)
+        words, row, whole, anchors = _anchored(data, bounds, width)
+        own, names = row[whole], _names(words, width)[whole]
+        first = np.flatnonzero(np.concatenate([[True], (anchors[1:] != anchors[:-1]) | (own[1:] != own[:-1])])[:len(own)])
+        size = np.diff(np.append(first, len(own)))
+        # The first and the last run hold all words of a stretch, unless the words repeat so that one place anchors more
+        # runs than it can.  Such a stretch comes twice, with different hashes, so that its runs are compared.
+        places = 1 + (size > width - max(1, width // 3) + 1)
+        again = np.arange(places.sum()) - np.repeat(np.cumsum(places) - places, places)
+        whole_hash = mix(names[first] * FACTORS[3] + names[first + size - 1] * FACTORS[4] + size.astype(np.uint64))
+        at = whole[first] - np.searchsorted(row, own[first])
+        for column, values in zip(found, (anchors[first], at, size, whole_hash)):
+            column.append(np.repeat(values, places))
+        found[3][-1] = found[3][-1] + again.astype(np.uint64)
+        counts.append(np.bincount(np.repeat(own[first], places), minlength=len(bounds) - 1))
+    anchor, at, size, h = map(np.concatenate, found)
+    return _lists(pa.StructArray.from_arrays(
+        [pa.array(anchor.view(np.int64)), pa.array(at.astype(np.int32)), pa.array(size.astype(np.int32)), pa.array(h.view(np.int64))],
+        ["anchor", "at", "n", "h"]), counts)
 
 
 def runs_of(texts: pa.Array, repeated: np.ndarray, width: int) -> pa.Array:
@@ -84,8 +96,8 @@ def runs_of(texts: pa.Array, repeated: np.ndarray, width: int) -> pa.Array:
          pa.array(np.concatenate(checks).view(np.int64))], ["at", "h", "g"]), counts)
 
 
-def without_runs(text: str, at: list[int], width: int) -> tuple[str, list[dict]]:
-    """``text`` without the runs of ``width`` words that start at the words ``at``, and the passages deleted.
+def without_runs(text: str, gone: list[dict], width: int) -> tuple[str, list[dict]]:
+    """``text`` without the runs of ``width`` words in ``gone``, each ``n`` from the word ``at`` on, and the passages deleted.
 
     Lines without any word left go as a whole; where a passage ends within a line, the rest of the line stays.
     """
@@ -94,7 +106,7 @@ def without_runs(text: str, at: list[int], width: int) -> tuple[str, list[dict]]
     starts, ends, _ = word_spans(data, np.array([0, len(data)]))
     breaks = np.flatnonzero(data == NEWLINE)
     line = np.searchsorted(breaks, starts)
-    at = np.unique(at)
+    at = np.unique(np.concatenate([np.arange(g["at"], g["at"] + g["n"]) for g in gone]))
     new = np.flatnonzero(np.diff(at) > width) + 1
     parts, runs, done = [], [], 0
     for first, last in zip(at[np.append(0, new)].tolist(), (at[np.append(new - 1, len(at) - 1)] + width - 1).tolist()):
@@ -117,24 +129,33 @@ def without_runs(text: str, at: list[int], width: int) -> tuple[str, list[dict]]
 
 
 def _repeats(docs: DataFrame, width: int) -> DataFrame:
-    """The runs of ``width`` words that occurred before: (doc, at), at being the numbers of their first words."""
-    @F.arrow_udf("array<long>")
-    def anchors(texts: pa.Array) -> pa.Array:
-        return anchors_of(texts, width)
+    """The runs of ``width`` words that occurred before: (doc, gone), each ``n`` runs from the word ``at`` on."""
+    @F.arrow_udf("array<struct<anchor: long, at: int, n: int, h: long>>")
+    def stretches(texts: pa.Array) -> pa.Array:
+        return stretches_of(texts, width)
 
     @F.arrow_udf("array<struct<at: int, h: long, g: long>>")
     def runs(texts: pa.Array, repeated: pa.Array) -> pa.Array:
         return runs_of(texts, np.unique(repeated.flatten().to_numpy(zero_copy_only=False)).view(np.uint64), width)
 
+    made: list[str] = []
+    earlier = f"doc <> origin.doc or at - origin.at >= {width}"
     texts = docs.select(_key(), "text")
-    places = materialize(texts.select("doc", F.explode(anchors("text")).alias("anchor")), "anchors")
-    common = places.groupBy("anchor").count().where("count > 1").select("anchor")
-    repeated = places.join(common, "anchor").groupBy("doc").agg(F.collect_set("anchor").alias("repeated"))
-    found = materialize(texts.join(repeated.hint("shuffle_hash"), "doc").select(
-        "doc", F.explode(runs("text", "repeated")).alias("x")).select("doc", "x.*"), "runs")
+    places = materialize(texts.select("doc", F.inline(stretches("text"))), "stretches", made)
+    common = places.groupBy("anchor").agg(F.count("*").alias("copies"), (F.min("h") == F.max("h")).alias("equal")).where("copies > 1")
+    known = materialize(places.join(common.drop("copies"), "anchor"), "repeated-stretches", made)
+    delete_folder(docs.sparkSession, made.pop(0))
+    first = known.where("equal").groupBy("anchor").agg(F.min(F.struct("doc", "at")).alias("origin"))
+    later = known.where("equal").join(first, "anchor").where(earlier).select("doc", "at", "n")
+
+    edges = known.where("not equal").groupBy("doc").agg(F.collect_set("anchor").alias("repeated"))
+    found = materialize(texts.join(edges.hint("shuffle_hash"), "doc").select("doc", F.inline(runs("text", "repeated"))), "runs", made)
     origins = found.groupBy("h", "g").agg(F.count("*").alias("copies"), F.min(F.struct("doc", "at")).alias("origin")).where("copies > 1")
-    return found.join(origins, ["h", "g"]).where(f"doc <> origin.doc or at - origin.at >= {width}").groupBy("doc").agg(
-        F.collect_set("at").alias("at"))
+    single = found.join(origins, ["h", "g"]).where(earlier).select("doc", "at", F.lit(1).alias("n"))
+    gone = materialize(later.unionByName(single).groupBy("doc").agg(F.collect_set(F.struct("at", "n")).alias("gone")), "gone")
+    for folder in made:
+        delete_folder(docs.sparkSession, folder)
+    return gone
 
 
 def remove_repeated_lines(docs: DataFrame, min_words: int = 50, report: str | None = None) -> DataFrame:
@@ -147,14 +168,15 @@ def remove_repeated_lines(docs: DataFrame, min_words: int = 50, report: str | No
     lines are all copies keeps an empty text.
     """
     @F.arrow_udf(f"struct<text: string, runs: {RUNS}>")
-    def edited(texts: pa.Array, at: pa.Array) -> pa.Array:
-        rows = [without_runs(t.as_py(), a.as_py(), min_words) if a.is_valid else (t.as_py(), []) for t, a in zip(texts, at)]
+    def edited(texts: pa.Array, gone: pa.Array) -> pa.Array:
+        rows = [without_runs(t.as_py(), g.as_py(), min_words) if g.is_valid else (None, []) for t, g in zip(texts, gone)]
         run = pa.struct([(name, pa.int64()) for name in ("first_line", "last_line", "lines", "words")])
         return pa.StructArray.from_arrays([pa.array([t for t, _ in rows], pa.string()),
                                            pa.array([r for _, r in rows], pa.list_(run))], ["text", "runs"])
 
     whole = docs.select(_key(), F.struct("*").alias("row")).join(_repeats(docs, min_words).hint("shuffle_hash"), "doc", "left")
-    whole = whole.select("row", edited("row.text", "at").alias("edited"))
-    columns = [F.col("edited.text").alias(c) if c == "text" else F.col("row").getField(c).alias(c)
-               for c in docs.columns]
+    # Only texts that lose something go through Python.
+    whole = whole.select("row", "gone", edited(F.when(F.col("gone").isNotNull(), F.col("row.text")), "gone").alias("edited"))
+    text = F.when(F.col("gone").isNull(), F.col("row.text")).otherwise(F.col("edited.text"))
+    columns = [text.alias(c) if c == "text" else F.col("row").getField(c).alias(c) for c in docs.columns]
     return whole.select(*columns, *([F.col("edited.runs").alias(report)] if report else []))
