@@ -6,6 +6,7 @@ Each job takes a SparkSession and the folder, and returns a DataFrame.
 from __future__ import annotations
 
 import os
+import secrets
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
@@ -14,8 +15,6 @@ from starmart.llm import (credentials, fill_in_middle, lexical_search, mixing, n
 
 # From this score on a text counts as good.
 GOOD = 0.3
-# Keys surrogates where the environment names no other key.
-DEFAULT_KEY = "surrogates"
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -30,8 +29,9 @@ def _fifth() -> F.Column:
 def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
     """The quality of every document: (doc_id, held_out, score, predicted); a fifth of the labels stays out of the fit."""
     docs = _table(spark, folder, "documents")
-    model = quality.fit(docs, _table(spark, folder, "labels").where(_fifth() != 0))
-    return docs.select("doc_id", F.coalesce(_fifth() == 0, F.lit(False)).alias("held_out"), model.score(F.col("text")).alias("score")) \
+    # Without documents there is nothing to fit on, nor to score.
+    score = F.lit(0.0) if docs.isEmpty() else quality.fit(docs, _table(spark, folder, "labels").where(_fifth() != 0)).score(F.col("text"))
+    return docs.select("doc_id", F.coalesce(_fifth() == 0, F.lit(False)).alias("held_out"), score.alias("score")) \
         .withColumn("predicted", (F.col("score") >= GOOD).cast("int"))
 
 
@@ -41,9 +41,12 @@ def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def surrogate_documents(spark: SparkSession, folder: str) -> DataFrame:
-    """Documents with surrogates for personal data, and how many were put in."""
+    """Documents with surrogates for personal data, and how many were put in.
+
+    Surrogates depend on the secret SURROGATE_KEY; without it each call draws its own, so that nobody can test guesses.
+    """
     docs = _table(spark, folder, "documents").select("doc_id", "text", "lang", "source")
-    replaced = surrogates.replace_personal_data(docs, os.environ.get("SURROGATE_KEY", DEFAULT_KEY).encode(), "places")
+    replaced = surrogates.replace_personal_data(docs, (os.environ.get("SURROGATE_KEY") or secrets.token_hex()).encode(), "places")
     return replaced.withColumn("replaced", F.size("places")).drop("places")
 
 

@@ -117,9 +117,9 @@ def test_search_over_nothing(spark):
     assert lexical_search.search(one.withColumnRenamed("item_id", "doc_id"), one.where("false")).count() == 0
 
 
-def expected_groups(rows, cosine):
+def expected_groups(rows, cosine, width=24):
     usable = [(k, i, l, np.array(e, float)) for k, (i, e, l) in enumerate(rows)
-              if l is not None and e and len(e) == 24 and None not in e and np.isfinite(e).all() and any(e)]
+              if l is not None and e and len(e) == width and None not in e and np.isfinite(e).all() and any(e)]
     links, group = collections.Counter(), list(range(len(rows)))
 
     def root(x):
