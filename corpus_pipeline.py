@@ -15,7 +15,12 @@ from starmart.session import checkpoint_dir, materialize
 
 
 def keep_good(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Drop the documents that the quality classifier rejects."""
+    """Drop the documents that the quality classifier rejects.
+
+    Null and empty texts are judged as an empty text, repeated rows alike; an empty table stays empty.
+    """
+    if docs.isEmpty():
+        return docs
     model = quality.fit(docs, spark.read.parquet(f"{folder}/labels.parquet"))
     return docs.where(model.score(F.col("text")) >= jobs.GOOD)
 
@@ -32,22 +37,26 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> D
     Rows are told apart by themselves, not by doc_id: repeated rows and copies without doc_id go too, and another text
     that shares its doc_id with a copy stays.  A row without doc_id stays only if its whole group has none.
     """
-    rows = materialize(docs.withColumn("_row", F.monotonically_increasing_id()), "rows")
-    groups = near_duplicates.near_duplicates(rows.select(F.col("_row").alias("doc_id"), "text")).select(
-        F.col("doc_id").alias("_row"), "component_id")
-    order = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", F.xxhash64("text").alias("text_hash"), "_row")
-    kept = rows.select("_row", order.alias("order")).join(groups, "_row").groupBy("component_id").agg(
-        F.min("order").alias("first")).select("first._row")
-    return rows.join(kept.hint("shuffle_hash"), "_row", "left_semi").select(*docs.columns)
+    rows = materialize(docs.select(F.monotonically_increasing_id().alias("row"), F.struct("*").alias("doc")), "rows")
+    groups = near_duplicates.near_duplicates(rows.select(F.col("row").alias("doc_id"), "doc.text")).select(
+        F.col("doc_id").alias("row"), "component_id")
+    order = F.struct(F.col("doc.doc_id").isNull().alias("unnamed"), "doc.doc_id", F.xxhash64("doc.text").alias("text_hash"), "row")
+    kept = rows.select("row", order.alias("order")).join(groups, "row").groupBy("component_id").agg(
+        F.min("order").alias("first")).select("first.row")
+    return rows.join(kept.hint("shuffle_hash"), "row", "left_semi").select("doc.*")
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Repeat or leave out documents so that the sources come to their target weights."""
+    """Repeat or leave out documents so that the sources come to their target weights.
+
+    Rows without a source form a source of their own, and repeated rows are taken equally often.  Documents without
+    words add nothing to a source and may go.
+    """
     return mixing.take_mix(docs)
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Pack the tokens of all documents into sequences of 2048."""
+    """Pack the tokens of all documents into sequences of 2048; null and empty texts give an end mark alone."""
     return packing.pack(docs, jobs.tokenizer_file())
 
 

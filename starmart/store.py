@@ -209,10 +209,14 @@ def replace_typed_table(spark: SparkSession, name: str, df: DataFrame, ddl: str,
 
 
 def replace_table(spark: SparkSession, name: str, df: DataFrame, location: str) -> DataFrame:
-    """Replace catalog table ``name`` using the frame's own column types."""
+    """Replace catalog table ``name`` using the frame's own column types.
+
+    The rows go to a new folder under ``location`` first, so a failed write leaves the earlier table in place.
+    """
+    path = f"{location}/{name}_{uuid.uuid4().hex}"
+    df.write.parquet(path)
     spark.sql(f"DROP TABLE IF EXISTS {_quote(name)}")
-    df.write.mode("overwrite").option("path", location).saveAsTable(name)
-    return spark.table(name)
+    return spark.catalog.createTable(name, path=path, source="parquet", schema=df.schema)
 
 
 # Objects of a published star, dependents first: the order in which they can be dropped.
