@@ -14,6 +14,18 @@ from starmart.llm import jobs, mixing, near_duplicates, packing, quality, repeat
 from starmart.session import checkpoint_dir, materialize
 
 
+# Bytes of documents that go to a Python worker at a time.
+BATCH_BYTES = 8 << 20
+
+
+def bound_batches(spark: SparkSession) -> None:
+    """Let batches of documents for Python end by their bytes, not only by their rows, as documents can be long.
+
+    It holds for the rest of the session, because Spark runs a stage only when its result is written.
+    """
+    spark.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", BATCH_BYTES)
+
+
 def keep_good(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Drop the documents that the quality classifier rejects.
 
@@ -21,12 +33,14 @@ def keep_good(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """
     if docs.isEmpty():
         return docs
+    bound_batches(spark)
     model = quality.fit(docs, spark.read.parquet(f"{folder}/labels.parquet"))
     return docs.where(model.score(F.col("text")) >= jobs.GOOD)
 
 
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Delete passages that an earlier document has; documents left without words go."""
+    bound_batches(spark)
     left = repeated_lines.remove_repeated_lines(docs)
     return left.where(F.col("text").rlike(r"\S")).withColumn("n_chars", F.length("text").cast("long"))
 
@@ -37,6 +51,7 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> D
     Rows are told apart by themselves, not by doc_id: repeated rows and copies without doc_id go too, and another text
     that shares its doc_id with a copy stays.  A row without doc_id stays only if its whole group has none.
     """
+    bound_batches(spark)
     rows = materialize(docs.select(F.monotonically_increasing_id().alias("row"), F.struct("*").alias("doc")), "rows")
     groups = near_duplicates.near_duplicates(rows.select(F.col("row").alias("doc_id"), "doc.text")).select(
         F.col("doc_id").alias("row"), "component_id")
@@ -57,6 +72,7 @@ def mix_sources(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Pack the tokens of all documents into sequences of 2048; null and empty texts give an end mark alone."""
+    bound_batches(spark)
     return packing.pack(docs, jobs.tokenizer_file())
 
 
