@@ -268,6 +268,8 @@ def pack(docs: DataFrame, tokenizer_file: str, window: int = 2048, end_id: int =
     kinds += [("ids", pa.list_(pa.int32()))] * keep_ids
 
     def packed(batches):
+        # Arrow keeps what earlier tasks of this worker needed, beside what this one will.
+        pa.default_memory_pool().release_unused()
         packer = Packer(window, TaskContext.get().partitionId() << 33)
         held: dict[int, tuple[int | None, np.ndarray]] = {}
         number = tokens = 0
@@ -300,6 +302,7 @@ def pack(docs: DataFrame, tokenizer_file: str, window: int = 2048, end_id: int =
                     packer.pack(last=False)
                     yield rows()
                     tokens = 0
+                    pa.default_memory_pool().release_unused()
         packer.pack(last=True)
         yield rows()
 
