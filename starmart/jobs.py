@@ -332,10 +332,6 @@ def page_counts(spark, folder):
 
 
 def region_first_pages(spark, folder):
-    # The result has both ``region``, the option, and ``Region``, the row's own, so it needs a
-    # session that tells them apart, also when it is written.
-    spark = spark.newSession()
-    spark.conf.set("spark.sql.caseSensitive", "true")
     return dashboard.region_first_pages(mart(spark, folder))
 
 
