@@ -22,7 +22,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, functions as F
 from tokenizers import Tokenizer
 
-from starmart.llm.text import LOWER, hash_spans, row_blocks, word_spans
+from starmart.llm.text import LOWER, give_back_memory, hash_spans, row_blocks, word_spans
 
 # Punctuation that never joins the letters before it in one token.
 MARKS = np.zeros(256, bool)
@@ -268,8 +268,6 @@ def pack(docs: DataFrame, tokenizer_file: str, window: int = 2048, end_id: int =
     kinds += [("ids", pa.list_(pa.int32()))] * keep_ids
 
     def packed(batches):
-        # Arrow keeps what earlier tasks of this worker needed, beside what this one will.
-        pa.default_memory_pool().release_unused()
         packer = Packer(window, TaskContext.get().partitionId() << 33)
         held: dict[int, tuple[int | None, np.ndarray]] = {}
         number = tokens = 0
@@ -302,9 +300,12 @@ def pack(docs: DataFrame, tokenizer_file: str, window: int = 2048, end_id: int =
                     packer.pack(last=False)
                     yield rows()
                     tokens = 0
-                    pa.default_memory_pool().release_unused()
+                    give_back_memory()
         packer.pack(last=True)
         yield rows()
+        held.clear()
+        words._forget()
+        give_back_memory()
 
     schema = ", ".join(f"{name} {'array<int>' if name == 'ids' else 'long'}" for name, _ in kinds)
     return docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string")).mapInArrow(packed, schema)

@@ -16,6 +16,7 @@ import pandas as pd
 import zstandard
 from pyspark.sql import Column, DataFrame, functions as F
 
+from starmart.llm.text import give_back_memory
 from starmart.session import materialize
 
 
@@ -65,6 +66,7 @@ class CompressionClassifier:
 
     def scores(self, texts: pd.Series) -> pd.Series:
         x = np.array([self.features(t) for t in texts]).reshape(-1, 5)
+        give_back_memory()
         return pd.Series(1 / (1 + np.exp(-np.clip(x @ self.weights, -30, 30))))
 
     def score(self, text: Column) -> Column:

@@ -17,7 +17,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, functions as F
 
-from starmart.llm.text import FACTORS, hash_spans, mix, row_blocks, word_spans
+from starmart.llm.text import FACTORS, give_back_memory, hash_spans, mix, row_blocks, word_spans
 from starmart.session import delete_folder, materialize
 
 NEWLINE = 10
@@ -132,7 +132,10 @@ def _repeats(docs: DataFrame, width: int) -> DataFrame:
     """The runs of ``width`` words that occurred before: (doc, gone), each ``n`` runs from the word ``at`` on."""
     @F.arrow_udf("array<struct<anchor: long, at: int, n: int, h: long>>")
     def stretches(texts: pa.Array) -> pa.Array:
-        return stretches_of(texts, width)
+        try:
+            return stretches_of(texts, width)
+        finally:
+            give_back_memory()
 
     @F.arrow_udf("array<struct<at: int, h: long, g: long>>")
     def runs(texts: pa.Array, repeated: pa.Array) -> pa.Array:

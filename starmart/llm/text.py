@@ -6,6 +6,7 @@ text longer than that bound is handled on its own.
 
 from __future__ import annotations
 
+import ctypes
 import hashlib
 from collections.abc import Iterator
 from functools import lru_cache
@@ -27,6 +28,17 @@ CODES = np.random.default_rng(1).integers(1, 1 << 63, 256, dtype=np.uint64) * np
 FACTORS = np.random.default_rng(2).integers(1, 1 << 63, 64, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 
 
+def give_back_memory() -> None:
+    """Return freed memory to the system.
+
+    Python workers live on between tasks, and what they keep for themselves is missing to the other processes of an executor.
+    """
+    pa.default_memory_pool().release_unused()
+    trim = getattr(ctypes.CDLL(None), "malloc_trim", None)  # only some C libraries have it
+    if trim:
+        trim(0)
+
+
 def mix(x: np.ndarray) -> np.ndarray:
     """A bijection on 64-bit integers that spreads every input bit over the result."""
     x = (x ^ (x >> np.uint64(30))) * np.uint64(0xBF58476D1CE4E5B9)
