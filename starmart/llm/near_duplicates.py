@@ -16,7 +16,7 @@ from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import Column, DataFrame, functions as F
 
 from starmart.operators.graph import components
-from starmart.llm.text import FACTORS, mix, row_blocks, shingles
+from starmart.llm.text import FACTORS, give_back_memory, mix, row_blocks, shingles
 from starmart.session import materialize
 
 # With 48 bands of 7 coordinates, documents that share 80% of their shingles meet with a
@@ -74,6 +74,7 @@ def sketches(text: Column, width: int) -> Column:
             at.append(at[-1] + (BANDS + len(SKETCH)) * bool(len(s)))
         flat = np.concatenate(bands) if bands else np.zeros(0, np.int64)
         keys = pa.ListArray.from_arrays(pa.array(at, pa.int32()), pa.array(flat))
+        give_back_memory()
         return pa.StructArray.from_arrays(
             [pa.array(n, pa.int64()), pa.array(a, pa.int64()), pa.array(b, pa.int64()), keys], ["n", "a", "b", "bands"])
     return sketched(text)
@@ -86,6 +87,8 @@ def shingle_sets(text: Column, width: int) -> Column:
         found = list(_sets(texts, width))
         at = np.concatenate([[0], np.cumsum([len(s) for s in found])]).astype(np.int32)
         flat = np.concatenate(found).view(np.int64) if found else np.zeros(0, np.int64)
+        del found
+        give_back_memory()
         return pa.ListArray.from_arrays(pa.array(at), pa.array(flat))
     return sets(text)
 
