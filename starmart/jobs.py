@@ -526,6 +526,31 @@ def currency_language_reach(spark, folder):
     return entities.currency_language_reach(country_star(spark, folder))
 
 
+def undone_deletions(spark, folder):
+    """Delete requests that a later refresh undid, because the source still delivers the key."""
+    from starmart.plans import backfill
+    runs = backfill.runs_of(spread(read_table(spark, folder, "country_docs")))
+    return backfill.undone_deletions(runs, read_table(spark, folder, "country_deletions"))
+
+
+def salvage_refresh(spark, folder):
+    """Publish what a dirty snapshot has of valid rows, and set aside the others with their reasons."""
+    from starmart.plans.salvage import salvage_refresh as refresh
+    return refresh(spark, spread(read_table(spark, folder, "country_docs")), _root(spark, "salvage"))
+
+
+def implausible_values(spark, folder):
+    """Areas and populations far from what the country's other documents say."""
+    from starmart.plans import measures
+    return measures.implausible_values(spread(read_table(spark, folder, "country_docs")))
+
+
+def inequality_trend(spark, folder):
+    """Income inequality of each region over the years, weighted by population."""
+    from starmart.plans import measures
+    return measures.inequality_trend(spread(read_table(spark, folder, "country_docs")))
+
+
 # --- watching the endpoints ----------------------------------------------------------------------
 
 def late_documents(spark, folder):
@@ -546,6 +571,18 @@ def source_conflicts(spark, folder):
     return watch.source_conflicts(spread(read_table(spark, folder, "country_docs")), read_table(spark, folder, "endpoints"))
 
 
+def endpoint_outages(spark, folder):
+    """When each endpoint was down, why, and how old its last good response was."""
+    from starmart.plans import deliveries
+    return deliveries.endpoint_outages(spread(read_table(spark, folder, "api_responses")))
+
+
+def response_changes(spark, folder):
+    """The countries that each response adds, changes or no longer lists."""
+    from starmart.plans import deliveries
+    return deliveries.response_changes(spread(read_table(spark, folder, "api_responses")))
+
+
 # --- streaming -------------------------------------------------------------------------------
 
 def _incremental(spark: SparkSession, folder: str):

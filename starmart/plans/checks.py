@@ -8,7 +8,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from starmart.functions.keys import DIGITS, digits_value
+from starmart.functions.keys import DIGITS, digits_value, to_int_code
 from starmart.operators.constraints import key_groups, keep_linked, not_true, orphans
 from starmart.plans.countries import CountryStar
 from starmart.session import materialize
@@ -58,6 +58,12 @@ def gini_out_of_range(countries: DataFrame) -> DataFrame:
         "country_code", "country_name", "gini")
 
 
+def deleted_key(target: Column, target_key: Column) -> Column:
+    """The key that a delete request names, as text in the form of its table; NULL if the request does not apply."""
+    code = F.when(target_key.rlike(DIGITS), to_int_code(digits_value(target_key))).cast("string")
+    return F.when(target == "countries", code).when(target.isin(*DELETE_TARGETS), target_key)
+
+
 def deleted_keys(deletions: DataFrame) -> dict[str, DataFrame]:
     """Per target table, the distinct keys named by applicable delete requests.
 

@@ -203,6 +203,15 @@ def conform_countries(accepted: DataFrame, scope: Sequence[str] = ()) -> DataFra
     return conform(prepared, COUNTRY_TYPES, keep=[*scope, "seq"])
 
 
+def conform_alone(docs: DataFrame, scope: Sequence[str] = ()) -> DataFrame:
+    """The conformed country of every document that has a code, each judged as if it were the only one.
+
+    Copies of a document thus count each time.  ``scope`` names columns of ``docs`` to keep.
+    """
+    alone = judge(keyed_documents(docs).withColumn("is_winner", F.lit(True)))
+    return conform_countries(accepted_documents(judged_documents(alone, scope), scope), scope).where("country_code is not null")
+
+
 def unnest(accepted: DataFrame, column: str, code: str, scope: Sequence[str] = ()) -> DataFrame:
     """One row per entry of an ordered map column: the scope, seq, country_code, pos, code, value."""
     return accepted.select(
