@@ -18,13 +18,15 @@ def raw_key(x: Column, kind: Column | None = None) -> Column:
     """Dedup key of a scalar JSON value: strings compare exactly, numbers by value.
 
     Missing and null share one key.  A string never equals a number, because each kind gets its
-    own prefix.  Numbers are normalised through DECIMAL so ``20``, ``20.0`` and ``2e1`` meet.
+    own prefix.  Numbers lose the zeros at their end, and exponent forms (a DOUBLE in the VARIANT) are written
+    out through DECIMAL, so ``20``, ``20.0`` and ``2e1`` meet while all other digits count.
     ``kind`` may pass an already computed :func:`json_kind` of ``x``.
     """
     k = json_kind(x) if kind is None else kind
-    as_dec = F.try_variant_get(x, "$", "decimal(38,10)").cast("string")
-    trimmed = F.regexp_replace(F.regexp_replace(as_dec, r"(\.[0-9]*?)0+$", "$1"), r"\.$", "")
-    number = F.coalesce(trimmed, F.to_json(x))
+    text = F.to_json(x)
+    plain = F.when(text.rlike(r"\A-?[0-9]+(\.[0-9]+)?\z"), text).otherwise(text.try_cast("decimal(38,18)").cast("string"))
+    trimmed = F.regexp_replace(F.regexp_replace(plain, r"(\.[0-9]*?)0+$", "$1"), r"\.$", "")
+    number = F.coalesce(trimmed, text)
     return (F.when((k == MISSING) | (k == NULL), F.lit("z"))
             .when(k == STRING, F.concat(F.lit("s"), F.try_variant_get(x, "$", "string")))
             .when(k == NUMBER, F.concat(F.lit("n"), number))

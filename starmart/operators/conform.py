@@ -40,7 +40,8 @@ def conform_column(text: Column, dtype: str) -> tuple[Column, Column]:
     if dtype in _INT_RANGES:
         lo, hi = _INT_RANGES[dtype]
         exact = text.try_cast("decimal(38,18)")
-        integral = exact == F.floor(exact)
+        # DECIMAL rounds away digits far behind the point, so these are looked for in the text.
+        integral = F.when(text.rlike("[eE]"), exact == F.floor(exact)).otherwise(~text.rlike(r"\.[0-9]*[1-9]"))
         in_range = exact.between(F.lit(lo), F.lit(hi))
         ok = numeric & exact.isNotNull() & integral & in_range
         value = F.when(ok, exact.cast(dtype))

@@ -7,6 +7,8 @@ from pyspark.sql import functions as F
 
 from starmart import jobs, store
 from starmart.functions import json_values
+from starmart.functions.keys import raw_key
+from starmart.operators.conform import conform
 from starmart.sources import responses
 
 
@@ -53,3 +55,20 @@ def test_a_refused_load_keeps_the_earlier_table(spark, workdir):
     store.replace_typed_table(spark, "refused_load", rows.withColumn("id", F.lit(2)), "id INT, name VARCHAR(3)", workdir)
     assert spark.table("refused_load").first().id == 2
     spark.sql("DROP TABLE refused_load")
+
+
+def test_all_digits_of_a_number_count(spark):
+    texts = ["1", "1.0", "1.00000000001", "1.00000000001000", "1e0", "20", "2e1", "20.50", "20.5", "-20.5", "100", "12345678901234567890123"]
+    keys = spark.createDataFrame([(t,) for t in texts], "t string").select("t", raw_key(F.parse_json("t")).alias("k")).collect()
+    by_key = {}
+    for r in keys:
+        by_key.setdefault(r.k, set()).add(r.t)
+    assert sorted(map(sorted, by_key.values())) == sorted(map(sorted, [
+        ["1", "1.0", "1e0"], ["1.00000000001", "1.00000000001000"], ["20", "2e1"], ["20.50", "20.5"], ["-20.5"], ["100"], ["12345678901234567890123"]]))
+
+
+def test_integers_have_nothing_behind_the_point(spark):
+    texts = ["1.0000000000000000001", "1.000", "7", "-3.", "0.9999999999999999999", "1.5e1", "1.55e1", "3e9"]
+    rows = conform(spark.createDataFrame([(t, t) for t in texts], "t string, n string"), [("n", "int")], keep=["t"]).collect()
+    assert [(r.n, [v.rule for v in r.violations]) for r in rows] == [
+        (None, ["type"]), (1, []), (7, []), (-3, []), (None, ["type"]), (15, []), (None, ["type"]), (None, ["overflow"])]
