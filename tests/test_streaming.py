@@ -90,3 +90,17 @@ def test_late_smaller_seq_replaces_winner(spark, workdir):
     assert names == ["Earlier"]
     diag = sorted((r.seq, r.reason) for r in inc.diagnostics().collect())
     assert diag == [(5, "duplicate")]
+
+
+def _plan(df):
+    return df._jdf.queryExecution().optimizedPlan().toString()
+
+
+def test_stored_winners_are_not_parsed_again(spark, workdir):
+    inc = IncrementalStar(spark, os.path.join(workdir, "parsed"))
+    # made-up document of one country
+    batch = spark.createDataFrame([("k", 1, '{"ccn3":"9","region":"Sundral"}')], "rkey STRING, seq BIGINT, raw STRING")
+    inc._winner_batch(batch, 0)
+    winners = inc.winners(["seq", "ccn3", "region"])
+    assert [tuple(r) for r in winners.collect()] == [(1, '"9"', "Sundral")]
+    assert "parse_json" not in _plan(winners)
