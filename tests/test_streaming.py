@@ -8,7 +8,7 @@ import pyarrow.parquet as pq
 
 from starmart import jobs
 from starmart.plans.countries import dedup_winners, CountryStar
-from starmart.streaming.incremental import IncrementalStar, document_stream
+from starmart.streaming.incremental import BACKLOG_BATCHES, IncrementalStar, document_stream
 
 
 def _shuffled_chunks(src, parts, seed):
@@ -92,6 +92,22 @@ def test_late_smaller_seq_replaces_winner(spark, workdir):
     assert diag == [(5, "duplicate")]
 
 
+def _made_up_files(folder, count):
+    """``count`` files with one made-up country each."""
+    _drop_files([pa.table({"seq": [i], "endpoint_id": [1], "fetched_at": pa.array([None], pa.timestamp("us")),
+                           "raw": ['{"ccn3":"%d","name":{"common":"C%d"}}' % (i + 1, i)]}) for i in range(count)], folder, 0)
+
+
+def test_backlog_takes_a_limited_number_of_batches(spark, workdir):
+    incoming = os.path.join(workdir, "backlog")
+    _made_up_files(incoming, 2 * BACKLOG_BATCHES + 1)
+    inc = IncrementalStar(spark, os.path.join(workdir, "backlog-state"))
+    inc.run(document_stream(spark, incoming))
+    versions = os.listdir(f"{inc.root}/published/versions")
+    assert 1 < len(versions) <= BACKLOG_BATCHES
+    assert inc.published()["countries_summary"].count() == 2 * BACKLOG_BATCHES + 1
+
+
 def _plan(df):
     return df._jdf.queryExecution().optimizedPlan().toString()
 
