@@ -120,3 +120,9 @@ def test_stored_winners_are_not_parsed_again(spark, workdir):
     winners = inc.winners(["seq", "ccn3", "region"])
     assert [tuple(r) for r in winners.collect()] == [(1, '"9"', "Sundral")]
     assert "parse_json" not in _plan(winners)
+
+
+def test_first_documents_of_a_stream_are_not_parsed_again(spark, odd):
+    first = jobs.streaming_dedup_first(spark, odd)
+    assert "parse_json" not in _plan(first)
+    assert sorted(map(tuple, first.collect())) == sorted(map(tuple, jobs.dedup_first(spark, odd).collect()))
