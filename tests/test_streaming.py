@@ -126,3 +126,13 @@ def test_first_documents_of_a_stream_are_not_parsed_again(spark, odd):
     first = jobs.streaming_dedup_first(spark, odd)
     assert "parse_json" not in _plan(first)
     assert sorted(map(tuple, first.collect())) == sorted(map(tuple, jobs.dedup_first(spark, odd).collect()))
+
+
+def test_diagnostics_read_only_the_numbers_of_the_winners(spark, workdir):
+    incoming = os.path.join(workdir, "few")
+    _made_up_files(incoming, 2)
+    inc = IncrementalStar(spark, os.path.join(workdir, "few-state"))
+    inc.run(document_stream(spark, incoming))
+    scans = [f.split(">")[0] for f in inc.diagnostics()._jdf.queryExecution().executedPlan().toString().split("ReadSchema: struct<")[1:]]
+    winners = [s for s in scans if "own_reject" not in s]
+    assert winners and not any("raw" in s for s in winners)
