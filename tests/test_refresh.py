@@ -82,6 +82,25 @@ def test_restart_after_a_stop_ends_like_one_run(spark, workdir, stop):
     assert published_tables(spark, root)["countries"].count() == 3
 
 
+def test_restart_goes_on_from_the_judged_documents(spark, workdir, monkeypatch):
+    root = os.path.join(workdir, "r")
+    with pytest.raises(RefreshStopped):
+        full_refresh(spark, _docs(spark, CLEAN), root, stop_after="gate")
+
+    def judge_again(*_):
+        raise AssertionError("the documents were judged again")
+    with monkeypatch.context() as patch:
+        patch.setattr("starmart.plans.countries.judged_documents", judge_again)
+        report = _report(full_refresh(spark, _docs(spark, CLEAN), root))
+    assert report["countries"] == (3, 0, True)
+    # Judged documents that are no longer whole are not used.
+    [note] = glob.glob(f"{root}/_judged/v*")
+    with open(note) as f:
+        folder = f.read().strip().removeprefix("file:")
+    os.remove(f"{folder}/_SUCCESS")
+    assert _report(full_refresh(spark, _docs(spark, CLEAN), root)) == report
+
+
 def test_restart_replaces_a_half_written_table(spark, workdir):
     root = os.path.join(workdir, "r")
     with pytest.raises(RefreshStopped):
